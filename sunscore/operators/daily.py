@@ -195,3 +195,87 @@ def variability_clear_day_agreement(variability: DataFrame, irradiance: DataFram
     return v.join(i, list(STATION_DAY)).select(
         *STATION_DAY, "var_clear_fraction", "irr_clear_fraction",
         (F.col("var_clear_fraction") - F.col("irr_clear_fraction")).alias("difference"))
+
+
+# Reference SQL (DuckDB) of the daily statistics, with the default parameters.
+_STABLE = ("day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac) "
+           "AND variability <= 0.05 AND NOT isnan(variability)")
+_CLEAR = ("day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac) "
+          "AND variability < 1.0 AND NOT isnan(variability)")
+
+DAILY_RATIO_STATS_SQL = f"""
+SELECT station_id, channel, day, count(*) AS n,
+       avg(coalesce(ratio, 'NaN'::DOUBLE)) AS ratio_mean,
+       stddev_pop(coalesce(ratio, 'NaN'::DOUBLE)) AS ratio_std
+FROM ratio_obs WHERE {_STABLE}
+GROUP BY station_id, channel, day HAVING count(*) >= 1000
+"""
+
+DAILY_VARIABILITY_STATS_SQL = f"""
+SELECT station_id, day, count(*) AS n, avg(variability) AS variability_mean,
+       stddev_pop(variability) AS variability_std
+FROM variability_obs WHERE {_CLEAR}
+GROUP BY station_id, day HAVING count(*) >= 1000
+"""
+
+MIN_SAMPLE_GROUPS_SQL = f"""
+SELECT 'ratio' AS source, station_id, channel, day, count(*) AS n, count(*) >= 1000 AS kept
+FROM ratio_obs WHERE {_STABLE} GROUP BY station_id, channel, day
+UNION ALL
+SELECT 'variability', station_id, 0, day, count(*), count(*) >= 1000
+FROM variability_obs WHERE {_CLEAR} GROUP BY station_id, day
+"""
+
+CLEAR_SKY_FRACTION_SQL = """
+SELECT station_id, channel, day, count(*) AS n_window,
+       avg(CASE WHEN variability <= 0.05 AND NOT isnan(variability) THEN 1.0 ELSE 0.0 END) AS clear_fraction
+FROM irradiance_obs WHERE day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac)
+GROUP BY station_id, channel, day
+"""
+
+DAILY_SAMPLE_COVERAGE_SQL = """
+SELECT station_id, channel, day, count(*) AS n_all,
+       count(*) FILTER (WHERE day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac)) AS n_window,
+       count(*) FILTER (WHERE day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac)
+                        AND variability <= 0.05 AND NOT isnan(variability)) AS n_sunny,
+       min(CASE WHEN isfinite(day_frac) OR isinf(day_frac) THEN day_frac END) AS first_frac,
+       max(CASE WHEN isfinite(day_frac) OR isinf(day_frac) THEN day_frac END) AS last_frac
+FROM irradiance_obs GROUP BY station_id, channel, day
+"""
+
+SAMPLE_CADENCE_GAPS_SQL = """
+WITH t AS (
+  SELECT DISTINCT station_id, channel, day, day_frac FROM irradiance_obs WHERE isfinite(day_frac)
+), g AS (
+  SELECT *, day_frac - lag(day_frac) OVER (PARTITION BY station_id, channel, day ORDER BY day_frac) AS step
+  FROM t
+)
+SELECT station_id, channel, day, count(*) AS n_times, coalesce(max(step), 0.0) AS max_gap,
+       count(*) FILTER (WHERE step > 5.0 / 1440.0) AS n_long_gaps
+FROM g GROUP BY station_id, channel, day
+"""
+
+DIURNAL_IRRADIANCE_PROFILE_SQL = """
+SELECT station_id, channel, CAST(floor(day_frac * 144) AS INTEGER) AS slot, count(*) AS n,
+       avg(irradiance) AS mean_irradiance, min(irradiance) AS min_irradiance,
+       max(irradiance) AS max_irradiance
+FROM irradiance_obs
+WHERE isfinite(day_frac) AND day_frac >= 0 AND day_frac < 1
+  AND variability <= 0.05 AND NOT isnan(variability) AND isfinite(irradiance)
+GROUP BY ALL
+"""
+
+VARIABILITY_CLEAR_DAY_AGREEMENT_SQL = """
+WITH v AS (
+  SELECT station_id, day,
+         avg(CASE WHEN variability < 1.0 AND NOT isnan(variability) THEN 1.0 ELSE 0.0 END) AS f
+  FROM variability_obs WHERE day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac) GROUP BY ALL
+), i AS (
+  SELECT station_id, day,
+         avg(CASE WHEN variability <= 0.05 AND NOT isnan(variability) THEN 1.0 ELSE 0.0 END) AS f
+  FROM irradiance_obs WHERE channel = 1 AND day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac)
+  GROUP BY ALL
+)
+SELECT v.station_id, v.day, v.f AS var_clear_fraction, i.f AS irr_clear_fraction, v.f - i.f AS difference
+FROM v JOIN i USING (station_id, day)
+"""

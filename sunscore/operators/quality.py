@@ -137,3 +137,51 @@ def sample_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.select("table_name", "station_id", "column_name", "n_rows", "n_null", "n_nan",
                       "n_inf", "n_sentinel", "n_out_of_range")
+
+
+# Reference SQL (DuckDB) of the delivery reports, with the default parameters.
+DELIVERY_FRESHNESS_SQL = """
+SELECT station_id, kind, count(*) AS n_deliveries, max(last_day) AS newest_day,
+       max(received_at) AS last_received,
+       count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(TIMESTAMP '2025-01-01 00:00:00')) / 8.64e10
+                              - last_day > 7) AS n_late
+FROM deliveries GROUP BY station_id, kind
+"""
+
+LATE_DELIVERY_REPORT_SQL = """
+SELECT delivery_id, station_id, kind, channel, last_day, received_at,
+       (epoch_us(received_at) - epoch_us(TIMESTAMP '2025-01-01 00:00:00')) / 8.64e10 - last_day AS lag_days
+FROM deliveries
+WHERE (epoch_us(received_at) - epoch_us(TIMESTAMP '2025-01-01 00:00:00')) / 8.64e10 - last_day > 7
+"""
+
+DEDUPLICATED_SAMPLES_SQL = """
+WITH latest AS (
+  SELECT delivery_id FROM (
+    SELECT delivery_id, row_number() OVER (
+      PARTITION BY station_id, kind, channel, first_day, last_day
+      ORDER BY received_at DESC, delivery_id DESC) AS r
+    FROM deliveries WHERE kind = 'irradiance') WHERE r = 1
+)
+SELECT DISTINCT * FROM irradiance_obs WHERE delivery_id IN (SELECT delivery_id FROM latest)
+"""
+
+DUPLICATE_SAMPLE_REPORT_SQL = """
+WITH tot AS (
+  SELECT station_id, channel, count(*) AS n_rows FROM irradiance_obs GROUP BY ALL
+), d_all AS (
+  SELECT station_id, channel, count(*) AS d FROM (SELECT DISTINCT * FROM irradiance_obs) GROUP BY ALL
+), d_noid AS (
+  SELECT station_id, channel, count(*) AS d FROM (
+    SELECT DISTINCT station_id, channel, day, day_frac, variability, irradiance FROM irradiance_obs) GROUP BY ALL
+), files AS (
+  SELECT station_id, channel, count(*) AS n FROM (
+    SELECT station_id, channel, row_number() OVER (
+      PARTITION BY station_id, kind, channel, first_day, last_day ORDER BY received_at, delivery_id) AS r
+    FROM deliveries WHERE kind = 'irradiance') WHERE r > 1 GROUP BY ALL
+)
+SELECT tot.station_id, tot.channel, n_rows, n_rows - d_all.d AS n_exact_extra,
+       n_rows - d_noid.d - (n_rows - d_all.d) AS n_resent_extra, coalesce(files.n, 0) AS n_resent_files
+FROM tot JOIN d_all USING (station_id, channel) JOIN d_noid USING (station_id, channel)
+LEFT JOIN files USING (station_id, channel)
+"""

@@ -47,3 +47,23 @@ def filter_clear(variability: DataFrame, window=config.WINDOW,
     """Sky-variability samples inside the window, variability strictly below
     ``clear_below``."""
     return variability.where(clear_condition(window, clear_below))
+
+
+# Reference SQL (DuckDB) of the three screens over the typed tables.
+SUNNY_IRRADIANCE_SAMPLES_SQL = """
+SELECT * FROM irradiance_obs
+WHERE day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac)
+  AND variability <= 0.05 AND NOT isnan(variability)
+"""
+
+STABLE_RATIO_SAMPLES_SQL = """
+SELECT * FROM ratio_obs
+WHERE day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac)
+  AND variability <= 0.05 AND NOT isnan(variability)
+"""
+
+CLEAR_VARIABILITY_SAMPLES_SQL = """
+SELECT * FROM variability_obs
+WHERE day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac)
+  AND variability < 1.0 AND NOT isnan(variability)
+"""

@@ -62,3 +62,20 @@ def anomaly_detection_quality(top: DataFrame, entries: DataFrame, *, channel: in
             .select("station_id", "n_top", "n_top_in_fault",
                     F.try_divide(F.col("n_top_in_fault").cast("double"), F.col("n_top")).alias("precision"),
                     F.coalesce(F.col("n_fault_entries"), F.lit(0)).cast("long").alias("n_fault_entries")))
+
+
+# Reference SQL (DuckDB) of the normalized service log.
+SERVICE_LOG_NORMALIZED_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (entry_id) entry_id, station_id, channel, start_day, end_day,
+         lower(regexp_replace(category, '\\s', '', 'g')) AS k
+  FROM service_log
+), c AS (
+  SELECT *, CASE WHEN k IN ('cleaning', 'visit', 'logger', 'shadowband', 'detector', 'recalibration') THEN k
+                 WHEN k = 'recal' THEN 'recalibration' ELSE 'unknown' END AS category
+  FROM e
+)
+SELECT entry_id, station_id, channel, start_day, end_day, category,
+       category IN ('shadowband', 'detector', 'recalibration') AS is_fault
+FROM c
+"""

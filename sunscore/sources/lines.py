@@ -163,3 +163,73 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of headerless text files under ``path`` as (file, line) rows, for
     parsing with ``parse_layout``."""
     return spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+
+
+# Reference SQL (DuckDB) of the line parser: every delivered line with its
+# kind's layout; status as in ``parse_all_kinds``.
+PARSED_LINES_SQL = r"""
+WITH j AS (
+  SELECT r.delivery_id, r.line_no, r.line, d.station_id, d.kind, d.channel,
+         lower(trim(d.kind)) AS k,
+         regexp_replace(regexp_replace(r.line, '^' || chr(65279), ''), '\r$', '') AS txt
+  FROM raw_lines r JOIN deliveries d USING (delivery_id)
+), f AS (
+  SELECT *, string_split(txt, ',') AS parts,
+         CASE k WHEN 'irradiance' THEN 4 WHEN 'ratio' THEN 4 WHEN 'variability' THEN 3 WHEN 'days' THEN 1 END AS need
+  FROM j
+), v AS (
+  SELECT *, list_transform(parts, lambda x: CASE
+              WHEN regexp_matches(regexp_replace(x, '^[\s' || chr(65279) || ']+|\s+$', '', 'g'),
+                   '^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY]|[nN][aA][nN])$')
+              THEN TRY_CAST(regexp_replace(x, '^[\s' || chr(65279) || ']+|\s+$', '', 'g') AS DOUBLE) END) AS nums
+  FROM f
+)
+SELECT delivery_id, line_no, station_id, kind, k, channel, need, nums,
+       CASE WHEN regexp_replace(txt, '[\s' || chr(65279) || ']', '', 'g') = '' THEN 'empty'
+            WHEN len(parts) < need THEN 'too_few_fields'
+            WHEN list_count(list_filter(nums[1:need], lambda x: x IS NOT NULL)) < need THEN 'not_a_number'
+            ELSE 'ok' END AS status
+FROM v WHERE need IS NOT NULL
+"""
+
+INGEST_RAW_FILES_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT delivery_id, line_no, station_id, kind,
+       CASE WHEN k IN ('irradiance', 'ratio') THEN channel END AS channel,
+       nums[1] AS day, CASE WHEN need >= 2 THEN nums[2] END AS day_frac,
+       CASE k WHEN 'irradiance' THEN nums[4] WHEN 'ratio' THEN nums[3] END AS value,
+       CASE k WHEN 'irradiance' THEN nums[3] WHEN 'ratio' THEN nums[4] WHEN 'variability' THEN nums[3] END
+         AS variability
+FROM p WHERE status = 'ok'
+"""
+
+PARSE_ERROR_SUMMARY_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT delivery_id, status AS reason, count(*) AS n_lines, CAST(min(line_no) AS INTEGER) AS first_line_no
+FROM p WHERE status IN ('too_few_fields', 'not_a_number') GROUP BY delivery_id, status
+"""
+
+SCAN_IRRADIANCE_LINES_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT station_id, channel, delivery_id, line_no, nums[1] AS day, nums[2] AS day_frac,
+       nums[3] AS variability, nums[4] AS irradiance
+FROM p WHERE status = 'ok' AND k = 'irradiance'
+"""
+
+SCAN_RATIO_LINES_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT station_id, channel, delivery_id, line_no, nums[1] AS day, nums[2] AS day_frac,
+       nums[3] AS ratio, nums[4] AS variability
+FROM p WHERE status = 'ok' AND k = 'ratio'
+"""
+
+SCAN_VARIABILITY_LINES_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT station_id, delivery_id, line_no, nums[1] AS day, nums[2] AS day_frac, nums[3] AS variability
+FROM p WHERE status = 'ok' AND k = 'variability'
+"""
+
+SCAN_DAY_LIST_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT station_id, delivery_id, line_no, nums[1] AS day FROM p WHERE status = 'ok' AND k = 'days'
+"""
