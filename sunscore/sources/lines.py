@@ -30,26 +30,35 @@ VALUE_FIELD = {"irradiance": "irradiance", "ratio": "ratio"}
 _NUMBER = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)$"
 
 
+# Characters stripped from both ends of a field: white space, the byte-order
+# mark and the carriage return.
+_STRIP = " \t\r\n\x0b\x0c\ufeff"
+# Longest text that can still be a number here; longer fields skip the pattern.
+_MAX_NUMBER_LEN = 64
+
+
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
 def _field(fields: Column, i: int) -> Column:
-    return F.regexp_replace(F.get(fields, i), r"^[\s\ufeff]+|\s+$", "")
+    return F.btrim(F.get(fields, i), F.lit(_STRIP))
 
 
 def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when((F.length(text) <= _MAX_NUMBER_LEN) & text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def _is_empty(line: Column) -> Column:
+    return F.btrim(line, F.lit(_STRIP)) == ""
 
 
 def parse_layout(lines: DataFrame, names, *, line: str = "line") -> DataFrame:
     """Adds the parsed fields ``names`` and ``_status`` ('ok', 'empty',
     'too_few_fields' or 'not_a_number')."""
-    text = clean_line(F.col(line))
-    fields = F.split(text, ",")
-    parsed = lines.withColumn("_fields", fields).withColumn(
-        "_empty", F.regexp_replace(text, r"[\s\ufeff]", "") == "")
+    fields = F.split(F.col(line), ",")
+    parsed = lines.withColumn("_fields", fields).withColumn("_empty", _is_empty(F.col(line)))
     parsed = parsed.select("*", *[_number(_field(F.col("_fields"), i)).alias(n) for i, n in enumerate(names)])
     all_numbers = F.lit(True)
     for n in names:
@@ -111,13 +120,11 @@ def parse_all_kinds(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     d = deliveries.select("delivery_id", "station_id", "kind", "channel",
                           F.lower(F.trim("kind")).alias("_k"))
     joined = raw_lines.join(d, "delivery_id", "left")
-    text = clean_line(F.col("line"))
-    fields = F.split(text, ",")
+    fields = F.split(F.col("line"), ",")
     f = [_number(_field(F.col("_fields"), i)) for i in range(4)]
     need = (F.when(F.col("_k") == "irradiance", 4).when(F.col("_k") == "ratio", 4)
             .when(F.col("_k") == "variability", 3).when(F.col("_k") == "days", 1))
-    base = joined.withColumn("_fields", fields).withColumn(
-        "_empty", F.regexp_replace(text, r"[\s\ufeff]", "") == "")
+    base = joined.withColumn("_fields", fields).withColumn("_empty", _is_empty(F.col("line")))
     base = base.select("*", *[x.alias(f"_f{i}") for i, x in enumerate(f)])
     ok_fields = F.lit(True)
     for i in range(4):
