@@ -69,7 +69,7 @@ def read_curated(spark: SparkSession, store: str) -> DataFrame:
         raise ValueError(f"nothing committed in {store}")
     holders = spark.read.parquet(f"{store}/holders/run={run}").select("delivery_id")
     rows = spark.read.parquet(f"{store}/rows").where(F.col("run") <= run).drop("run")
-    return rows.join(holders, "delivery_id", "left_semi")
+    return rows.join(holders, "delivery_id", "left_semi").select(*rows.columns)
 
 
 # --- stored feature table ------------------------------------------------------------------
