@@ -322,19 +322,22 @@ def cosine_fit(samples: DataFrame, *, keys: Sequence[str] = FIT_KEYS, x: str = "
     points = _sample_points(samples, keys, x, y, window)
     params = _parameters_from_points(points, keys=keys, x=x, window=window,
                                      omega_bounds=omega_bounds, start=start)
+    # The per-time rows meet their group's parameters once: a left join from
+    # the rows keeps the row side free of inferred filters, so its exchange is
+    # shared with the moment aggregation and the solve runs once.
     fitted = _curve(F.col("amplitude"), F.col("omega"), F.col("phase"), F.col(x))
-    sse = (
-        points.join(params.where("converged").select(*keys, "amplitude", "omega", "phase"), keys)
+    term = F.when(F.col("converged"), F.coalesce(F.col("_m2"), F.lit(0.0))
+                  + F.col("_cnt") * F.pow(F.col("_ym") - fitted, 2))
+    out = (
+        points.join(params, keys, "left")
         .groupBy(*keys)
-        .agg(F.sum(F.coalesce(F.col("_m2"), F.lit(0.0))
-                   + F.col("_cnt") * F.pow(F.col("_ym") - fitted, 2)).alias("_sse"))
+        .agg(F.max("n").alias("n"), F.max("converged").alias("converged"),
+             F.max("amplitude").alias("amplitude"), F.max("omega").alias("omega"),
+             F.max("phase").alias("phase"), F.sum(term).alias("_sse"))
     )
     err = F.when(F.col("_sse") <= 0, F.lit(0.0)).otherwise(F.sqrt("_sse") / F.col("n"))
-    return (
-        params.join(sse, keys, "left")
-        .select(*keys, "n", "converged", "amplitude", "omega", "phase",
-                F.when(F.col("converged"), err).alias("fit_error"))
-    )
+    return out.select(*keys, "n", "converged", "amplitude", "omega", "phase",
+                      F.when(F.col("converged"), err).alias("fit_error"))
 
 
 def daily_cosine_fit(irradiance: DataFrame, *, window=config.WINDOW,
