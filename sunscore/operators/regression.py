@@ -34,6 +34,12 @@ class NoTrainingDaysError(ValueError):
     """No station has a complete day in the training range."""
 
 
+# Singular values of the standardized training matrix below this fraction of
+# the largest count as zero: the numerical rank used for the least-norm
+# solution (features carry about ten significant digits after the fit).
+RANK_RTOL = 1e-10
+
+
 def solve_baseline(x: np.ndarray, y: np.ndarray, reg_param: float = 0.0):
     """Intercept and coefficients (original units) of the baseline model."""
     n, p = x.shape
@@ -49,7 +55,9 @@ def solve_baseline(x: np.ndarray, y: np.ndarray, reg_param: float = 0.0):
             gram = z.T @ z / n + reg_param * np.eye(z.shape[1])
             beta[keep] = np.linalg.solve(gram, z.T @ yc / n)
         else:
-            beta[keep] = np.linalg.lstsq(z, yc, rcond=None)[0]
+            u, sv, vt = np.linalg.svd(z, full_matrices=False)
+            rank = int(np.sum(sv > RANK_RTOL * sv[0])) if sv.size and sv[0] > 0 else 0
+            beta[keep] = vt[:rank].T @ ((u[:, :rank].T @ yc) / sv[:rank])
     coef = np.where(keep, beta / np.where(keep, std, 1.0), 0.0)
     intercept = ybar - float(coef @ mean)
     return intercept, coef

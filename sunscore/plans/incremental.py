@@ -118,3 +118,34 @@ def read_feature_table(spark: SparkSession, store: str) -> DataFrame:
     if run == 0:
         raise ValueError(f"nothing committed in {store}")
     return spark.read.parquet(f"{store}/table/run={run}")
+
+
+# --- delivered CSV lines ----------------------------------------------------------------------
+
+def ingest_new_lines(spark: SparkSession, store: str, raw_lines: DataFrame, deliveries: DataFrame) -> int:
+    """Parse the lines of deliveries not yet ingested into ``store``: typed
+    samples per kind (``samples/run=N/kind=...``) and rejected lines with their
+    reason (``rejected/run=N``). Deliveries already ingested are skipped; the
+    commit rows (run, delivery_id) are appended last. Returns the run number."""
+    from sunscore.sources.lines import ingest_lines
+
+    commits = _read_or_none(spark, f"{store}/commits")
+    run = _last_run(commits) + 1
+    new = raw_lines if commits is None else raw_lines.join(commits.select("delivery_id"), "delivery_id", "left_anti")
+    new = new.persist()
+    good, bad = ingest_lines(new, deliveries)
+    good.write.mode("overwrite").partitionBy("kind").parquet(f"{store}/samples/run={run}")
+    bad.write.mode("overwrite").parquet(f"{store}/rejected/run={run}")
+    (new.select(F.lit(run).alias("run"), "delivery_id").distinct()
+     .unionByName(spark.createDataFrame([(run, None)], "run int, delivery_id long"))
+     .write.mode("append").parquet(f"{store}/commits"))
+    new.unpersist()
+    return run
+
+
+def read_ingested_lines(spark: SparkSession, store: str, what: str = "samples") -> DataFrame:
+    """Committed ingested samples (or ``what='rejected'`` lines)."""
+    run = _last_run(_read_or_none(spark, f"{store}/commits"))
+    if run == 0:
+        raise ValueError(f"nothing committed in {store}")
+    return spark.read.parquet(f"{store}/{what}").where(F.col("run") <= run).drop("run")

@@ -428,3 +428,24 @@ def export_scores(spark: SparkSession, base: str, station_id: int | None = None,
     path = out_dir or work_path(spark, "scores-text")
     export.write_scores(_one_station_scores(spark, base, station_id), path)
     return export.read_numbered_lines(spark, path, "squared_residual")
+
+
+# --- runs that write their results ----------------------------------------------------------
+
+def run_anomaly_job(spark: SparkSession, base: str, out_dir: str, p: Params = Params()) -> DataFrame:
+    """The scoring job with its outputs: scores keyed by station and day
+    (``out_dir/scores``), per-station training RMSE and R^2
+    (``out_dir/training_metrics``, also logged). Fails when no station has a
+    training day."""
+    res = _scored(spark, base, p)
+    anomaly.write_keyed(res.scores, f"{out_dir}/scores")
+    res.metrics.write.mode("overwrite").parquet(f"{out_dir}/training_metrics")
+    anomaly.report_metrics(spark.read.parquet(f"{out_dir}/training_metrics"))
+    return spark.read.parquet(f"{out_dir}/scores")
+
+
+def write_feature_table(spark: SparkSession, base: str, out_dir: str, p: Params = Params()) -> DataFrame:
+    """The daily feature table written keyed (range-partitioned and sorted) by
+    station and day."""
+    anomaly.write_keyed(_table(spark, base, p), out_dir)
+    return spark.read.parquet(out_dir)

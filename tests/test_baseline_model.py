@@ -55,7 +55,7 @@ def test_least_norm_on_standardized_features():
     keep = np.arange(37) != 5
     mean, std = x.mean(0), x.std(0)
     z = (x[:, keep] - mean[keep]) / std[keep]
-    beta = np.linalg.pinv(z) @ (y - y.mean())
+    beta = np.linalg.pinv(z, rtol=1e-10) @ (y - y.mean())
     assert coef[5] == 0.0
     np.testing.assert_allclose(coef[keep] * std[keep], beta, atol=1e-9)
     np.testing.assert_allclose(intercept + x @ coef, y, atol=1e-8)
