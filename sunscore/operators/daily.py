@@ -109,19 +109,19 @@ def sample_cadence_gaps(irradiance: DataFrame, *, gap_minutes: float = 5.0) -> D
     """Largest gap between consecutive distinct sample times per group and the
     number of gaps longer than ``gap_minutes``.
 
-    One exchange: rows are clustered by group and sorted by time inside the
-    window function; repeated times give zero-length steps, which neither
-    count as new times nor as gaps.
+    Distinct times are formed first with partial aggregation, so repeated
+    samples collapse before any exchange; the window then orders only the
+    distinct times of a day.
     """
     w = Window.partitionBy(*DAY_KEYS).orderBy("day_frac")
     limit = float(gap_minutes) / 1440.0
     steps = (
         irradiance.where(is_finite_value("day_frac"))
-        .select(*DAY_KEYS, "day_frac")
+        .select(*DAY_KEYS, "day_frac").distinct()
         .withColumn("_step", F.col("day_frac") - F.lag("day_frac").over(w))
     )
     return steps.groupBy(*DAY_KEYS).agg(
-        (F.sum(F.when(F.col("_step") > 0, 1).otherwise(0)) + 1).cast("long").alias("n_times"),
+        F.count(F.lit(1)).alias("n_times"),
         F.coalesce(F.max("_step"), F.lit(0.0)).alias("max_gap"),
         F.sum(F.when(F.col("_step") > F.lit(limit), 1).otherwise(0)).cast("long").alias("n_long_gaps"),
     )
