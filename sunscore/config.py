@@ -1,7 +1,7 @@
 """Default parameters of the anomaly-scoring job.
 
-The values are those of the original radiometer job; every operator takes
-them as keyword arguments so a caller can change one without touching code.
+Every operator takes these as keyword arguments, so a caller can change one
+without touching code.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Params:
-    """Parameters of the job; the defaults are those of the original job."""
+    """Parameters of the job; defaults from ``sunscore.config``."""
 
     window: tuple = config.WINDOW
     max_variability: float = config.MAX_VARIABILITY

@@ -3,8 +3,7 @@
 Every function takes a ``SparkSession`` and the folder holding the tables
 (``irradiance_obs``, ``ratio_obs``, ``variability_obs``, ``deliveries``,
 ``raw_lines``, ``stations``, ``service_log``) and returns a lazy DataFrame
-computed over the whole tables. Parameters default to those of the original
-job.
+computed over the whole tables. Parameters default to ``sunscore.config``.
 """
 
 from __future__ import annotations
