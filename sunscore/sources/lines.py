@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Field layout of each file kind, in file order.
 LAYOUTS = {
@@ -81,14 +82,29 @@ def scan_kind_lines(raw_lines: DataFrame, deliveries: DataFrame, kind: str) -> D
     return parse_layout(lines_of_kind(raw_lines, deliveries, kind), LAYOUTS[kind])
 
 
+def with_status(parsed: DataFrame, statuses, columns) -> DataFrame:
+    """The lines whose ``_status`` is in ``statuses``, as ``columns``.
+
+    Written as a generator over a zero- or one-element array rather than a
+    filter: a filter on the computed status would be pushed below the
+    projection and parse every line twice."""
+    row = F.struct(*[F.col(c) for c in columns])
+    kind = T.ArrayType(T.StructType([T.StructField(c, parsed.schema[c].dataType) for c in columns]))
+    keep = F.col("_status").isin(*statuses)
+    return parsed.select(F.inline(F.when(keep, F.array(row)).otherwise(F.array().cast(kind))))
+
+
+REJECTED_COLUMNS = ("delivery_id", "line_no", "reason", "line")
+REJECT_REASONS = ("too_few_fields", "not_a_number", "unknown_delivery")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("_status") == "ok").drop("_status")
+    return with_status(parsed, ["ok"], [c for c in parsed.columns if c != "_status"])
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Lines that did not parse, with their reason (empty lines are skipped)."""
-    return (parsed.where(~F.col("_status").isin("ok", "empty"))
-            .select("delivery_id", "line_no", F.col("_status").alias("reason"), "line"))
+    return with_status(parsed.withColumn("reason", F.col("_status")), REJECT_REASONS, REJECTED_COLUMNS)
 
 
 def scan_irradiance_lines(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -154,10 +170,7 @@ INGESTED_COLUMNS = ("delivery_id", "line_no", "station_id", "kind", "channel", "
 def ingest_lines(raw_lines: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted samples, rejected lines with reason) of all delivered lines."""
     parsed = parse_all_kinds(raw_lines, deliveries)
-    good = parsed.where(F.col("_status") == "ok").select(*INGESTED_COLUMNS)
-    bad = (parsed.where(~F.col("_status").isin("ok", "empty"))
-           .select("delivery_id", "line_no", F.col("_status").alias("reason"), "line"))
-    return good, bad
+    return with_status(parsed, ["ok"], INGESTED_COLUMNS), rejected(parsed)
 
 
 def parse_error_summary(rejected_lines: DataFrame) -> DataFrame:
