@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunscore.llm import bpe, decontaminate, pii, sharding
+from sunscore.llm import bpe, decontaminate, labelled, language, pii, quality, sharding
 from sunscore.sources.tables import read_table
 
 SHARDS = 40
@@ -42,3 +43,22 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of every document's encoding and round trip."""
     return bpe.encode_texts(read_table(spark, base, "documents"), ranks_path(), digests=True)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, base, "documents")
+    held_out = labelled.in_fold("doc_id", 4, 2)
+    model = language.train_language_model(docs.where(~held_out))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the
+    labels."""
+    docs = read_table(spark, base, "documents")
+    held_out = labelled.in_fold("doc_id", 4, 2)
+    model = quality.train_quality_model(docs, read_table(spark, base, "labels").where(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    accepted = (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", accepted)
