@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunscore.llm import bpe, decontaminate, labelled, language, pii, quality, sharding
+from sunscore.llm import bpe, decontaminate, labelled, language, pii, quality, sharding, toxicity
 from sunscore.sources.tables import read_table
 
 SHARDS = 40
@@ -62,3 +62,14 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     accepted = (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", accepted)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, base, "documents")
+    held_out = labelled.in_fold("doc_id", 5, 0)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, base, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
