@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunscore.llm import bpe, decontaminate, labelled, language, pii, quality, sharding, toxicity
+from sunscore.llm import bpe, decontaminate, labelled, language, pii, quality, sharding, toxicity, warc
+from sunscore.plans.storage import work_path
 from sunscore.sources.tables import read_table
 
 SHARDS = 40
@@ -73,3 +74,13 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write every page to a WARC archive in the shared work folder, then read
+    the archive back."""
+    folder = work_path(spark, "pages")
+    warc.write_archive(read_table(spark, base, "pages"), folder)
+    return warc.read_archive(spark, folder, payloads=False).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
