@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunscore.llm import bpe, decontaminate, labelled, language, pii, quality, sharding, toxicity, warc
+from sunscore.llm import bpe, decontaminate, labelled, language, neighbours, pii, quality, sharding, toxicity, warc
 from sunscore.plans.storage import work_path
 from sunscore.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     return warc.read_archive(spark, folder, payloads=False).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    vectors = read_table(spark, base, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
