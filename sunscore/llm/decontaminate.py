@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunscore.llm.bits import bit_table, may_hold
 from sunscore.llm.texts import Words, hash_runs, hash_words
 from sunscore.plans.storage import materialize
 
@@ -25,10 +26,6 @@ GRAM = 5
 WINDOW = SPAN - GRAM + 1
 SIDE = SPAN - GRAM
 
-#: Bounds of the bit table by which documents drop fingerprints that no item
-#: has. A fuller table lets more of them through to the join and loses none.
-MIN_TABLE_BITS, MAX_TABLE_BITS = 1 << 16, 1 << 25
-
 #: Stand for the words before and after a text; they match nothing.
 _DOCUMENT_EDGE, _ITEM_EDGE = 0, 1
 
@@ -111,20 +108,6 @@ def _scanned(df: DataFrame, key: str, text: str, scan: Callable) -> DataFrame:
     return rows.mapInArrow(scan, f"id {kind}, n_words bigint, prints {_PRINTS_SQL}")
 
 
-def _bit_table(items: DataFrame) -> np.ndarray:
-    """Bits set at the items' fingerprints; at most ``MAX_TABLE_BITS`` of them,
-    however many items there are."""
-    bits = MIN_TABLE_BITS
-    while bits < min(MAX_TABLE_BITS, 32 * items.count()):
-        bits *= 2
-    slot = F.col("print").bitwiseAND(F.lit(bits - 1))
-    table = np.zeros(bits // 64, np.int64)
-    set_bits = F.bit_or(F.expr("shiftleft(1L, cast(print & 63 as int))"))
-    for place, value in items.groupBy(F.shiftright(slot, 6).alias("place")).agg(set_bits).collect():
-        table[place] = value
-    return table.view(np.uint64)
-
-
 def _agreeing(first: int) -> Column:
     """Number of equal words from ``first`` on in the two arrays of sides."""
     equal = F.zip_with(
@@ -153,14 +136,9 @@ def find_contamination(
         .distinct()
     )
     short = [r["run"] for r in items.select("run").where("run > 0").distinct().collect()]
-    table = _bit_table(items)
-    mask = np.uint64(64 * len(table) - 1)
-
-    def known(hashes: np.ndarray, kinds: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return (table[(hashes & mask) >> np.uint64(6)] >> (hashes & np.uint64(63))) & np.uint64(1)
-
+    table = bit_table(items, "print")
     scanned = materialize(
-        _scanned(docs, key, text, _scan(short, _DOCUMENT_EDGE, known)).withColumn("row", F.monotonically_increasing_id())
+        _scanned(docs, key, text, _scan(short, _DOCUMENT_EDGE, lambda hashes, *_: may_hold(table, hashes))).withColumn("row", F.monotonically_increasing_id())
     )
     hits = scanned.select("row", F.inline("prints")).join(items, ["print", "run"])
     before, after = _agreeing(1), _agreeing(SIDE + 1)

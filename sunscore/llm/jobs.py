@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunscore.llm import bpe, decontaminate, labelled, language, neighbours, pii, quality, sharding, toxicity, warc
+from sunscore.llm import (
+    bpe,
+    decontaminate,
+    labelled,
+    language,
+    near_duplicates,
+    neighbours,
+    pii,
+    quality,
+    sharding,
+    toxicity,
+    warc,
+)
 from sunscore.plans.storage import work_path
 from sunscore.sources.tables import read_table
 
@@ -90,3 +102,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one."""
     vectors = read_table(spark, base, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.group_near_duplicates(read_table(spark, base, "documents"))
