@@ -24,8 +24,6 @@ OMEGA_BOUNDS = (1.0, 12.0)
 EPOCH = "2025-01-01 00:00:00"
 # Label of the baseline model.
 LABEL = "amplitude_1"
-# Iteration cap of MLlib-style iterative solvers (kept for API parity).
-MAX_ITER = 10
 
 FIT_FEATURES = ("amplitude", "omega", "phase", "fit_error")
 RATIO_FEATURES = ("ratio_mean", "ratio_std")

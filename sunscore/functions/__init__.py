@@ -1,23 +1,15 @@
 """Column expressions shared by the operators (all JVM-side)."""
 
 from sunscore.functions.expressions import (
-    day_end,
     finite,
     in_window,
     is_finite_value,
-    lenient_double,
     nan_safe_double,
-    nonfinite,
-    safe_div,
 )
 
 __all__ = [
-    "day_end",
     "finite",
     "in_window",
     "is_finite_value",
-    "lenient_double",
     "nan_safe_double",
-    "nonfinite",
-    "safe_div",
 ]

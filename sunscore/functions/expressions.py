@@ -26,11 +26,6 @@ def is_finite_value(c) -> Column:
 finite = is_finite_value
 
 
-def nonfinite(c) -> Column:
-    """True for null, NaN or an infinite value."""
-    return ~F.coalesce(is_finite_value(c), F.lit(False))
-
-
 def in_window(c, window=config.WINDOW) -> Column:
     """``lo <= c <= hi``; null and NaN fail."""
     c = _col(c)
@@ -42,24 +37,3 @@ def nan_safe_double(c) -> Column:
     """Null becomes NaN, so that an aggregate over it turns NaN (as a Python
     float list would) instead of silently skipping the value."""
     return F.coalesce(_col(c).cast("double"), F.lit(float("nan")))
-
-
-def safe_div(num, den) -> Column:
-    """Division that yields null instead of raising on a zero denominator."""
-    return F.try_divide(_col(num), _col(den))
-
-
-def lenient_double(c) -> Column:
-    """Cast a trimmed string to DOUBLE, null when it is not a number.
-
-    Accepts what Python's ``float()`` accepts for the radiometer files:
-    ``nan``, ``NaN``, ``inf``, ``-inf``, exponents and surrounding spaces.
-    """
-    return _col(c).try_cast("double")
-
-
-def day_end(day, epoch: str = config.EPOCH) -> Column:
-    """Timestamp at which day ``day`` ends: the epoch plus ``day`` days."""
-    return F.timestamp_seconds(
-        F.unix_timestamp(F.lit(epoch).cast("timestamp")) + _col(day) * F.lit(86400.0)
-    )

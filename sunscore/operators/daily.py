@@ -197,6 +197,37 @@ def variability_clear_day_agreement(variability: DataFrame, irradiance: DataFram
         (F.col("var_clear_fraction") - F.col("irr_clear_fraction")).alias("difference"))
 
 
+def scaled_min_samples(ratio: DataFrame) -> int:
+    """The minimum sample count for the most frequent interval between
+    successive samples: 1000 at 20 seconds, fewer for coarser sampling."""
+    seconds = F.round(F.col("day_frac") * 86400).cast("long")
+    times = ratio.where(is_finite_value("day_frac")).select("station_id", "channel", "day", seconds.alias("t")).distinct()
+    step = F.col("t") - F.lag("t").over(Window.partitionBy("station_id", "channel", "day").orderBy("t"))
+    most = times.select(step.alias("step")).where("step IS NOT NULL").groupBy("step").count().orderBy(
+        F.desc("count"), "step").first()
+    return -(-20_000 // most["step"]) if most else config.MIN_SAMPLES
+
+
+def total_irradiation(irradiance: DataFrame, ratio: DataFrame) -> DataFrame:
+    """Energy in J/m2 per station, channel and day: the area under the straight
+    lines between the total irradiances at the times that both tables have.
+    Repeated times count once, with their mean."""
+    keys = ["station_id", "channel", "day"]
+
+    def means(df: DataFrame, value: str) -> DataFrame:
+        usable = df.where(is_finite_value("day_frac") & is_finite_value(value))
+        return usable.groupBy(*keys, "day_frac").agg(F.avg(value).alias(value))
+
+    total = means(irradiance, "irradiance").join(means(ratio, "ratio"), [*keys, "day_frac"]).select(
+        *keys, "day_frac", (F.col("irradiance") * (1 + F.col("ratio"))).alias("total"))
+    before = Window.partitionBy(*keys).orderBy("day_frac")
+    area = (F.col("total") + F.lag("total").over(before)) / 2 * (F.col("day_frac") - F.lag("day_frac").over(before)) * 86400
+    return (total.withColumn("area", area).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n_times"), F.min("day_frac").alias("first_frac"),
+                 F.max("day_frac").alias("last_frac"), F.sum("area").alias("energy"))
+            .where("n_times > 1"))
+
+
 # Reference SQL (DuckDB) of the daily statistics, with the default parameters.
 _STABLE = ("day_frac BETWEEN 0.3 AND 0.7 AND NOT isnan(day_frac) "
            "AND variability <= 0.05 AND NOT isnan(variability)")

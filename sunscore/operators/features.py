@@ -140,7 +140,7 @@ def feature_standardization_stats(table: DataFrame, *, train_days=config.TRAIN_D
         feature_long(split_train(table, train_days), channels=channels)
         .groupBy("station_id", "feature")
         .agg(F.count(F.lit(1)).alias("n_train"), F.avg("value").alias("mean"),
-             F.stddev_pop("value").alias("std"))
+             F.when(F.max("value") > F.min("value"), F.stddev_pop("value")).otherwise(0.0).alias("std"))
     )
 
 
@@ -161,12 +161,12 @@ def feature_correlation_matrix(table: DataFrame, *, channels=config.CHANNELS) ->
         table.select("station_id", pairs)
         .groupBy("station_id", "feature_a", "feature_b")
         .agg(F.count(F.lit(1)).alias("n_days"), F.covar_pop("xa", "xb").alias("_cov"),
-             F.stddev_pop("xa").alias("_sa"), F.stddev_pop("xb").alias("_sb"))
+             F.stddev_pop("xa").alias("_sa"), F.stddev_pop("xb").alias("_sb"),
+             ((F.max("xa") > F.min("xa")) & (F.max("xb") > F.min("xb"))).alias("_vary"))
     )
-    corr = F.when((F.col("_sa") > 0) & (F.col("_sb") > 0),
-                  F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb")))
+    corr = F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb"))
     half = stats.select("station_id", "feature_a", "feature_b", "n_days",
-                        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
+                        F.when(F.col("_vary"), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("correlation"))
     mirror = half.select("station_id", F.col("feature_b").alias("feature_a"),
                          F.col("feature_a").alias("feature_b"), "n_days", "correlation")
     return half.unionByName(mirror)

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sunscore import config
+from sunscore.functions import is_finite_value
+
+#: The kind of delivery that each sample table holds, and its measured column.
+TABLE_KINDS = {"irradiance_obs": "irradiance", "ratio_obs": "ratio", "variability_obs": "variability"}
+SENTINEL = -9999.0
 
 IDENTITY = ["station_id", "kind", "channel", "first_day", "last_day"]
 
@@ -57,6 +62,22 @@ def duplicate_sample_report(irradiance: DataFrame, deliveries: DataFrame) -> Dat
                       F.coalesce(F.col("_files"), F.lit(0)).cast("long").alias("n_resent_files"))
 
 
+def with_fault(samples: DataFrame, deliveries: DataFrame, kind: str) -> DataFrame:
+    """``samples`` with ``reason``, the first fault that a row has, null for a
+    clean row: 'no_delivery', 'wrong_source' (its delivery is of another
+    station, kind or channel), 'bad_time' or 'bad_value'."""
+    source = deliveries.select("delivery_id", F.col("station_id").alias("_station"), F.col("kind").alias("_kind"),
+                               F.col("channel").alias("_channel"), F.lit(True).alias("_known"))
+    same = F.col("station_id").eqNullSafe(F.col("_station")) & F.col("_kind").eqNullSafe(F.lit(kind))
+    if kind != "variability":
+        same = same & F.coalesce(F.col("channel") == F.col("_channel"), F.lit(False))
+    timed = is_finite_value("day") & is_finite_value("day_frac") & F.col("day_frac").between(0, 1)
+    reason = (F.when(F.col("_known").isNull(), "no_delivery").when(~same, "wrong_source")
+              .when(~F.coalesce(timed, F.lit(False)), "bad_time")
+              .when(~F.coalesce(is_finite_value(kind) & (F.col(kind) != SENTINEL), F.lit(False)), "bad_value"))
+    return samples.join(source, "delivery_id", "left").select(*samples.columns, reason.alias("reason"))
+
+
 def delivery_freshness(deliveries: DataFrame, *, max_delay_days: float = 7.0,
                        epoch: str = config.EPOCH) -> DataFrame:
     """Per station and kind: deliveries, newest covered day, latest receipt and

@@ -45,7 +45,8 @@ def solve_baseline(x: np.ndarray, y: np.ndarray, reg_param: float = 0.0):
     n, p = x.shape
     mean = x.mean(axis=0) if n else np.zeros(p)
     std = x.std(axis=0) if n else np.zeros(p)
-    keep = std > 0
+    # the spread of a constant column need not come out as exactly 0
+    keep = x.max(axis=0) > x.min(axis=0) if n else np.zeros(p, bool)
     ybar = float(y.mean()) if n else float("nan")
     beta = np.zeros(p)
     if keep.any() and n:
@@ -115,9 +116,10 @@ def training_metrics(predicted_train: DataFrame, *, keys=("station_id",)) -> Dat
     return (
         predicted_train.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_train"), F.avg(r2 * r2).alias("_mse"),
-             F.sum(r2 * r2).alias("_sse"), (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"))
+             F.sum(r2 * r2).alias("_sse"), (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"),
+             (F.max("label") > F.min("label")).alias("_varies"))
         .select(*keys, "n_train", F.sqrt("_mse").alias("rmse"),
-                F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
+                F.when(F.col("_varies"), F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
     )
 
 

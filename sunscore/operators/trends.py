@@ -17,7 +17,8 @@ def _ols(points: DataFrame, y: str, keys=CHANNEL_KEYS) -> DataFrame:
     return (points.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_days"), F.regr_slope(y, "day").alias("slope"),
         F.regr_intercept(y, "day").alias("intercept"), F.avg(y).alias("_ymean"),
-        F.var_pop("day").alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(y, "day").alias("_cxy"))
+        F.var_pop("day").alias("_vx"), F.var_pop(y).alias("_vy"), F.covar_pop(y, "day").alias("_cxy"),
+        (F.max(y) > F.min(y)).alias("_varies"))
         .where(F.col("_vx") > 0))
 
 
@@ -34,7 +35,7 @@ def ratio_trend_per_channel(ratio_stats: DataFrame) -> DataFrame:
     """OLS trend of the daily mean ratio over days, with R^2 (null when the
     means are all equal)."""
     pts = ratio_stats.where(is_finite_value("ratio_mean") & is_finite_value("day"))
-    r2 = F.when(F.col("_vy") > 0, F.pow(F.col("_cxy"), 2) / (F.col("_vx") * F.col("_vy")))
+    r2 = F.when(F.col("_varies"), F.pow(F.col("_cxy"), 2) / (F.col("_vx") * F.col("_vy")))
     return _ols(pts, "ratio_mean").select(*CHANNEL_KEYS, "n_days", "slope", "intercept", r2.alias("r2"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunscore import config
+from sunscore.functions import is_finite_value
 from sunscore.operators.cosine import converged_cosine_fits, daily_cosine_fit
 from sunscore.operators.daily import ratio_daily_stats, variability_daily_stats
 from sunscore.operators.features import assemble_feature_table, in_train_days, model_frame
@@ -83,8 +84,11 @@ def score_feature_table(table: DataFrame, p: Params = Params(), *, require_train
 
 def anomaly_scores(irradiance: DataFrame, ratio: DataFrame, variability: DataFrame,
                    p: Params = Params(), *, require_training: bool = True) -> ScoringResult:
-    """The whole job on typed samples."""
-    table = materialize(daily_features(irradiance, ratio, variability, p))
+    """The whole job on typed samples. Samples without a finite measurement do
+    not count."""
+    table = materialize(daily_features(
+        irradiance.where(is_finite_value("irradiance")), ratio.where(is_finite_value("ratio")),
+        variability.where(is_finite_value("variability")), p))
     return score_feature_table(table, p, require_training=require_training)
 
 

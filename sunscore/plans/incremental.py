@@ -18,9 +18,12 @@ from sunscore.plans.anomaly import Params, daily_features
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table in ``path``, or None if nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -74,35 +77,28 @@ def read_curated(spark: SparkSession, store: str) -> DataFrame:
 
 # --- stored feature table ------------------------------------------------------------------
 
-def touched_days(deliveries: DataFrame) -> DataFrame:
-    """(station_id, day) covered by the given deliveries (whole days)."""
-    days = F.explode(F.sequence(F.ceil("first_day").cast("long"), F.floor("last_day").cast("long")))
-    return (deliveries.where(F.col("first_day") <= F.col("last_day"))
-            .select("station_id", days.alias("_d"))
-            .select("station_id", F.col("_d").cast("double").alias("day")).distinct())
-
-
 def upsert_feature_table(spark: SparkSession, store: str, irradiance: DataFrame, ratio: DataFrame,
                          variability: DataFrame, deliveries: DataFrame, p: Params = Params()) -> int:
-    """Recompute the station-days covered by deliveries received since the
-    previous run (and days holding rows of deliveries not on record) from all
-    their rows and merge them into the stored table; a
+    """Recompute the station-days that have rows of deliveries received since the
+    previous run, or of deliveries not on record, from all their rows and merge
+    them into the stored table; a
     touched day that is no longer complete is deleted, other rows stay. The
     first run builds the whole table. Records the last processed received_at.
     Returns the committed run number."""
     runs = _read_or_none(spark, f"{store}/runs")
     run = _last_run(runs) + 1
-    high = deliveries.agg(F.max("received_at")).first()[0]
+    received = F.col("received_at").cast("timestamp_ntz")
+    high = deliveries.agg(F.max(received)).first()[0]
     if runs is None:
         merged = daily_features(irradiance, ratio, variability, p)
     else:
         mark = runs.where(F.col("run") == run - 1).first()["watermark"]
-        new = deliveries.where(F.col("received_at") > F.lit(mark)) if mark is not None else deliveries
         keys = ["station_id", "day"]
-        known = deliveries.select("delivery_id")
-        orphans = [df.join(known, "delivery_id", "left_anti").select(*keys) for df in (irradiance, ratio, variability)]
-        touched = touched_days(new).unionByName(orphans[0]).unionByName(orphans[1]).unionByName(orphans[2])
-        touched = touched.distinct().persist()
+        # as text, the mark keeps its value whatever the driver's time zone
+        old = deliveries.where(received <= F.lit(str(mark)).cast("timestamp_ntz")) if mark is not None else deliveries.limit(0)
+        new_days = [df.join(old.select("delivery_id"), "delivery_id", "left_anti").select(*keys).distinct()
+                    for df in (irradiance, ratio, variability)]
+        touched = new_days[0].unionAll(new_days[1]).unionAll(new_days[2]).distinct().persist()
         sub = [df.join(touched, keys, "left_semi") for df in (irradiance, ratio, variability)]
         fresh = daily_features(*sub, p)
         kept = spark.read.parquet(f"{store}/table/run={run - 1}").join(touched, keys, "left_anti")
@@ -125,14 +121,15 @@ def read_feature_table(spark: SparkSession, store: str) -> DataFrame:
 def ingest_new_lines(spark: SparkSession, store: str, raw_lines: DataFrame, deliveries: DataFrame) -> int:
     """Parse the lines of deliveries not yet ingested into ``store``: typed
     samples per kind (``samples/run=N/kind=...``) and rejected lines with their
-    reason (``rejected/run=N``). Deliveries already ingested are skipped; the
+    reason (``rejected/run=N``). Deliveries already ingested are skipped, and
+    lines that came before their delivery's record wait for a later run; the
     commit rows (run, delivery_id) are appended last. Returns the run number."""
     from sunscore.sources.lines import ingest_lines
 
     commits = _read_or_none(spark, f"{store}/commits")
     run = _last_run(commits) + 1
     new = raw_lines if commits is None else raw_lines.join(commits.select("delivery_id"), "delivery_id", "left_anti")
-    new = new.persist()
+    new = new.join(deliveries.select("delivery_id"), "delivery_id", "left_semi").persist()
     good, bad = ingest_lines(new, deliveries)
     good.write.mode("overwrite").partitionBy("kind").parquet(f"{store}/samples/run={run}")
     bad.write.mode("overwrite").parquet(f"{store}/rejected/run={run}")

@@ -8,18 +8,22 @@ computed over the whole tables. Parameters default to ``sunscore.config``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunscore import config
 from sunscore.operators import cosine, daily, features, quality, regression, service, trends
 from sunscore.operators.screening import filter_clear, filter_stable, filter_sunny
-from sunscore.plans import anomaly, export
+from sunscore.plans import anomaly, export, quarantine
 from sunscore.plans.anomaly import Params
 from sunscore.plans.storage import materialize, work_path
 from sunscore.sources import lines
 from sunscore.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark, base, name):
     return read_table(spark, base, name)
@@ -199,6 +203,17 @@ def feature_correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     return features.feature_correlation_matrix(_table(spark, base))
 
 
+def daily_total_irradiation(spark: SparkSession, base: str) -> DataFrame:
+    """Energy received per station, channel and day, diffuse and direct."""
+    return daily.total_irradiation(_t(spark, base, "irradiance_obs"), _t(spark, base, "ratio_obs"))
+
+
+def sample_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Split the sample tables into clean and quarantined rows, both written."""
+    tables = {name: _t(spark, base, name) for name in quality.TABLE_KINDS}
+    return quarantine.split_samples(spark, tables, _t(spark, base, "deliveries"), out_dir or work_path(spark, "quarantine"))
+
+
 # --- baseline model and scores ------------------------------------------------------
 
 def anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -207,6 +222,16 @@ def anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     return _scored(spark, base).scores
 
 
+def anomaly_scores_small_sample(spark: SparkSession, base: str, min_samples: int | None = None) -> DataFrame:
+    """The flagship with the minimum sample count scaled to the data's sampling
+    interval, so that coarsely sampled data is scored too. Scores and training
+    metrics are written, then the scores read back."""
+    if min_samples is None:
+        min_samples = daily.scaled_min_samples(_t(spark, base, "ratio_obs"))
+    log.warning("at least %s samples make a ratio or variability day", min_samples)
+    return run_anomaly_job(spark, base, work_path(spark, "scores"), Params(min_samples=min_samples))
+
+
 def test_day_predictions(spark: SparkSession, base: str) -> DataFrame:
     return _scored(spark, base, require_training=False).scores.select("station_id", "day", "label", "prediction")
 
@@ -403,30 +428,20 @@ def ingest_raw_files(spark: SparkSession, base: str) -> DataFrame:
     return good
 
 
-def _one_station_scores(spark, base, station_id):
-    scores = materialize(_scored(spark, base, require_training=False).scores)
-    if station_id is None:
-        first = scores.agg(F.min("station_id")).first()[0]
-        station_id = first
-    return scores.where(F.col("station_id") == station_id)
-
-
-def export_test_days(spark: SparkSession, base: str, station_id: int | None = None,
-                     out_dir: str | None = None) -> DataFrame:
-    """Scored test days of one station (default: the smallest id with scores)
-    written as text, read back as (line_no, day)."""
+def export_test_days(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every station's scored test days written as text, one folder per station,
+    read back as (station_id, line_no, day)."""
     path = out_dir or work_path(spark, "test-days")
-    export.write_test_days(_one_station_scores(spark, base, station_id), path)
-    return export.read_numbered_lines(spark, path, "day")
+    export.write_test_days(_scored(spark, base, require_training=False).scores, path, by_station=True)
+    return export.read_station_lines(spark, path, "day")
 
 
-def export_scores(spark: SparkSession, base: str, station_id: int | None = None,
-                  out_dir: str | None = None) -> DataFrame:
-    """Squared residuals of one station in test-day order as text, read back
-    as (line_no, squared_residual)."""
+def export_scores(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every station's squared residuals in test-day order as text, read back as
+    (station_id, line_no, squared_residual)."""
     path = out_dir or work_path(spark, "scores-text")
-    export.write_scores(_one_station_scores(spark, base, station_id), path)
-    return export.read_numbered_lines(spark, path, "squared_residual")
+    export.write_scores(_scored(spark, base, require_training=False).scores, path, by_station=True)
+    return export.read_station_lines(spark, path, "squared_residual")
 
 
 # --- runs that write their results ----------------------------------------------------------

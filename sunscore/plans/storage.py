@@ -1,22 +1,19 @@
 """Where jobs keep the tables they write for themselves.
 
 Lineage is cut with ``DataFrame.checkpoint`` or with tables written below the
-shared folder named by ``spark.checkpoint.dir``. Only a local-mode session
-without that setting falls back to a fresh temporary folder of its own.
+shared folder named by ``spark.checkpoint.dir``. A session without that setting
+uses a folder in its warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local temporary folder
-    only when the session is local and has none."""
+    """The session's checkpoint folder; where none is set, one in the warehouse."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
@@ -25,9 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sunscore-ckpt-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
         root = sc.getCheckpointDir()
     return root
 
@@ -43,7 +38,3 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force their recomputation."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -27,20 +27,14 @@ LAYOUTS = {
 # Which layout field is the kind's measured value (none for variability and days).
 VALUE_FIELD = {"irradiance": "irradiance", "ratio": "ratio"}
 
-# A float as Python's float() reads it from these files.
-_NUMBER = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)$"
+# A float as Python's float() reads it from these files. Runs of digits are
+# taken whole, so that long junk fails after one pass.
+_NUMBER = r"(?i)^[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)?|inf|infinity|nan)$"
 
 
 # Characters stripped from both ends of a field: white space, the byte-order
 # mark and the carriage return.
 _STRIP = " \t\r\n\x0b\x0c\ufeff"
-# Longest text that can still be a number here; longer fields skip the pattern.
-_MAX_NUMBER_LEN = 64
-
-
-def clean_line(line: Column) -> Column:
-    """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -48,7 +42,7 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def _number(text: Column) -> Column:
-    return F.when((F.length(text) <= _MAX_NUMBER_LEN) & text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def _is_empty(line: Column) -> Column:

@@ -27,16 +27,23 @@ def start_line_ingest(spark: SparkSession, source: str, deliveries_path: str, ou
                       *, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Parse lines arriving in ``source`` into ``out/samples`` and quarantine
     rejected lines in ``out/rejected`` (with reason). The delivery records are
-    re-read every micro-batch, so late deliveries are picked up."""
+    re-read every micro-batch; lines that came before their delivery's record
+    wait in ``out/pending`` and are tried again with the next micro-batch."""
     reader = spark.readStream.schema(RAW_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        good, bad = ingest_lines(df, df.sparkSession.read.parquet(deliveries_path))
+        deliveries = df.sparkSession.read.parquet(deliveries_path)
+        if batch_id:
+            df = df.unionByName(df.sparkSession.read.schema(RAW_LINES_SCHEMA).parquet(f"{out}/pending/batch_id={batch_id - 1}"))
+        known = deliveries.select("delivery_id")
+        good, bad = ingest_lines(df.join(known, "delivery_id", "left_semi"), deliveries)
         good.write.mode("overwrite").parquet(f"{out}/samples/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
+        waiting = df.join(known, "delivery_id", "left_anti").select("delivery_id", "line_no", "line")
+        waiting.write.mode("overwrite").parquet(f"{out}/pending/batch_id={batch_id}")
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
