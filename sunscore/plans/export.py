@@ -51,8 +51,11 @@ def read_numbered_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_station_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Text written with ``by_station``, as (station_id, line_no, value) rows."""
-    raw = spark.read.schema("value string, station_id long").text(path).select(
-        "station_id", F.input_file_name().alias("_file"), F.input_file_block_start().alias("_block"),
+    raw = spark.read.text(path)
+    if "station_id" not in raw.columns:  # no scores, so no station has a folder
+        raw = raw.withColumn("station_id", F.lit(None))
+    raw = raw.select(
+        F.col("station_id").cast("long"), F.input_file_name().alias("_file"), F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_pos"), F.col("value").cast("double").alias(name))
     w = Window.partitionBy("station_id").orderBy("_file", "_block", "_pos")
     return raw.select("station_id", F.row_number().over(w).cast("long").alias("line_no"), name)
