@@ -80,15 +80,14 @@ def train_language_model(
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sample = sample_per_class(usable.select(key, "text", "lang"), "lang", key, most_texts)
     counts = sample.select("lang", "text").mapInPandas(_count_units, "lang string, unit string, n long")
-    per_unit = counts.groupBy("unit", "lang").agg(F.sum("n").alias("n")).groupBy("unit").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
-    )
-    kept = per_unit.where(F.col("total") >= LEAST_COUNT).orderBy(F.desc("total"), "unit").limit(most_known).collect()
-    languages = sorted({lang for row in kept for lang in row["by_lang"]})
-    if not kept:
+    languages = sorted(r["lang"] for r in usable.select("lang").distinct().collect())
+    per_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    per_unit = counts.groupBy("unit").agg(F.sum("n").alias("total"), *per_language).where(F.col("total") >= LEAST_COUNT)
+    kept = per_unit.orderBy(F.desc("total"), "unit").limit(most_known).toPandas()
+    if kept.empty:
         return LanguageModel([], {})
-    units = [row["unit"] for row in kept]
-    table = np.array([[row["by_lang"].get(lang, 0) for lang in languages] for row in kept], np.float64)
+    units = kept["unit"].tolist()
+    table = kept[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64)
     kinds = np.array([len(u) - 1 if u[0] == "\t" else 0 for u in units])
     for kind in np.unique(kinds):  # words and each n-gram length are distributions of their own
         own = kinds == kind
