@@ -67,8 +67,8 @@ def _plan(window, omega_bounds):
 
 
 def _sample_points(samples: DataFrame, keys, x, y, window) -> DataFrame:
-    """Per group and distinct time: count, bad-value count, mean and centred
-    sum of squares of the value."""
+    """Per group and distinct time: count, mean and centred sum of squares of the
+    value; the last is null if any value is missing or not finite."""
     good = F.when(is_finite_value(y), F.col(y))
     return (
         samples.where(in_window(x, window))
@@ -76,9 +76,8 @@ def _sample_points(samples: DataFrame, keys, x, y, window) -> DataFrame:
         .groupBy(*keys, x)
         .agg(
             F.count(F.lit(1)).alias("_cnt"),
-            F.sum(F.when(is_finite_value(y), 0).otherwise(1)).alias("_bad"),
             F.avg(good).alias("_ym"),
-            (F.var_pop(good) * F.count(good)).alias("_m2"),
+            F.when(F.count(good) == F.count(F.lit(1)), F.var_pop(good) * F.count(good)).alias("_m2"),
         )
     )
 
@@ -87,14 +86,14 @@ def _moments(points: DataFrame, keys, x, centre, half, n_p, n_q) -> DataFrame:
     t = (F.col(x) - F.lit(centre)) / F.lit(half)
     cnt = F.col("_cnt").cast("double")
     wy = F.coalesce(cnt * F.col("_ym"), F.lit(0.0))
-    base = points.select(*keys, t.alias("_t"), cnt.alias("_w"), wy.alias("_wy"), "_bad")
+    base = points.select(*keys, t.alias("_t"), cnt.alias("_w"), wy.alias("_wy"), "_m2")
     powers = [F.lit(1.0), F.col("_t")] + [
         F.pow(F.col("_t"), F.lit(float(m))) for m in range(2, max(n_p + 2, n_q + 1) + 1)
     ]
     aggs = [
         F.count(F.lit(1)).alias("n_distinct"),
         F.sum("_w").cast("long").alias("n"),
-        F.sum("_bad").cast("long").alias("n_bad"),
+        F.count_if(F.col("_m2").isNull()).alias("n_bad"),
     ]
     aggs += [F.sum(F.col("_w") * powers[m]).alias(f"p{m}") for m in range(n_p + 2)]
     aggs += [F.sum(F.col("_wy") * powers[m]).alias(f"q{m}") for m in range(n_q + 1)]
@@ -323,8 +322,8 @@ def cosine_fit(samples: DataFrame, *, keys: Sequence[str] = FIT_KEYS, x: str = "
     params = _parameters_from_points(points, keys=keys, x=x, window=window,
                                      omega_bounds=omega_bounds, start=start)
     # The per-time rows meet their group's parameters once: a left join from
-    # the rows keeps the row side free of inferred filters, so its exchange is
-    # shared with the moment aggregation and the solve runs once.
+    # the rows keeps the row side free of inferred filters. Both uses of the rows
+    # need the same columns, so they share one scan and one exchange.
     fitted = _curve(F.col("amplitude"), F.col("omega"), F.col("phase"), F.col(x))
     term = F.when(F.col("converged"), F.coalesce(F.col("_m2"), F.lit(0.0))
                   + F.col("_cnt") * F.pow(F.col("_ym") - fitted, 2))

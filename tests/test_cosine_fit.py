@@ -123,3 +123,10 @@ def test_order_and_partitioning_do_not_matter(spark, sf001):
     shuffled = irr.repartition(13, F.rand(7)).orderBy(F.rand(11))
     b = daily_cosine_fit(shuffled).toPandas().sort_values(["station_id", "channel", "day"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9, atol=1e-9)
+
+
+def test_samples_are_scanned_once(spark, sf001):
+    fits = daily_cosine_fit(read_irradiance(spark, sf001))
+    fits.collect()
+    plan = fits._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1
