@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunscore.llm.bits import bit_table, may_hold
@@ -28,7 +28,8 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8 a pair shares no band once in 300,000 cases.
 BANDS, BAND_SIZE = 42, 6
 REGISTERS = BANDS * BAND_SIZE
-#: Buckets up to this size are compared pair by pair.
+#: Buckets up to this size are compared pair by pair, larger ones by what is rare
+#: in their texts.
 SMALL_BUCKET = 8
 
 
@@ -84,19 +85,62 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["id", "digest", "bands"])
 
 
-def _candidates(leaders: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` that share a bucket. In a large bucket each text is
-    paired with the smallest id only: the rest of a group shows in the other
-    bands, where other texts come first."""
+def _shared_buckets(leaders: DataFrame) -> DataFrame:
+    """Buckets of several texts: each one's texts, their number and the first."""
     members = leaders.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialize(members.join(buckets, "bucket"))
+    return members.join(buckets, "bucket")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of each text with the first one of its buckets, and
+    all pairs of small buckets."""
     to_first = shared.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     small = shared.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("bucket").agg(F.collect_list("id").alias("ids"))
     pairs = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")).where("a > b")
     return to_first.unionAll(pairs).distinct()
 
 
+def _rare_shingle_pairs(shared: DataFrame, group: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different groups among the texts of large buckets.
+
+    Two similar texts share at least 0.8 of the shingles of either, so they have
+    one in common among the rarest fifth of both. What merely repeats a frequent
+    passage does not meet there, and the texts of a shingle's main group are
+    only paired with those outside it.
+    """
+    members = shared.where(F.col("n") > SMALL_BUCKET).join(group, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    mixed = members.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    texts = members.join(mixed.select("bucket"), "bucket").select("id", "group").distinct()
+
+    held = sets.join(texts, "id").select(
+        "id", "group", F.size("shingles").alias("size"), F.xxhash64("shingles").alias("version"), F.explode("shingles").alias("shingle")
+    )
+    frequency = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    rarest_first = Window.partitionBy("id", "version").orderBy("texts", "shingle")
+    rare = materialize(
+        held.join(frequency, "shingle")
+        .withColumn("rank", F.dense_rank().over(rarest_first))
+        .where(F.col("rank") <= F.floor((1 - SIMILARITY) * F.col("size") + 1e-6) + 1)
+        .where("texts > 1")
+        .select("shingle", "id", "group", "size", "rank")
+    )
+    of_group = rare.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+    main = of_group.groupBy("shingle").agg(F.max_by("group", "n").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    met = rare.join(main.select("shingle", "main"), "shingle")
+    outside = met.where("group <> main").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "rank")))
+    # no more can be common than what follows the first common shingle
+    most = 1 + F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank"))
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
+    return (
+        met.join(outside, "shingle")
+        .where(F.col("group") != F.col("other_group"))
+        .where(most >= least)
+        .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b"))
+        .distinct()
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingles are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
@@ -123,7 +167,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = known.groupBy("digest").agg(F.min("id").alias("leader"))
     of_leader = materialize(known.select("id", "digest").join(copies, "digest").select("id", "leader").distinct())
     leaders = known.join(copies.select(F.col("leader").alias("id"), "digest"), ["id", "digest"]).select("id", "bands")
-    pairs = materialize(_candidates(leaders))
+    shared = materialize(_shared_buckets(leaders))
+    pairs = materialize(_candidates(shared))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select(F.xxhash64("id").alias("hash"))
     table = bit_table(needed, "hash")
@@ -141,12 +186,15 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         rows.withColumn("hash", F.xxhash64("id")).where("id IS NOT NULL").mapInArrow(shingle_sets, "id long, shingles array<long>")
     )
     # Most texts of a group resemble its first one. Once they are known to, only
-    # pairs that may still join two groups are left to compare.
+    # pairs that may still join two groups are left to compare, those of large
+    # buckets among them.
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     first_links = materialize(_verified(nearest, sets))
     group = first_links.select(F.col("a").alias("id"), F.col("b").alias("group"))
     left = (
-        pairs.join(group.toDF("a", "group_a"), "a", "left")
+        pairs.unionAll(_rare_shingle_pairs(shared, group, sets))
+        .distinct()
+        .join(group.toDF("a", "group_a"), "a", "left")
         .join(group.toDF("b", "group_b"), "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
         .select("a", "b")

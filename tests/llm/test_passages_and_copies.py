@@ -46,6 +46,18 @@ def shingle_set(text):
     return {tuple(text[i : i + 5]) for i in range(max(1, len(text) - 4))}
 
 
+def brute_force_classes(texts):
+    """The smallest number of the linked texts, for each text."""
+    classes = list(range(len(texts)))
+    sets = [shingle_set(t) for t in texts]
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and classes[a] != classes[b]:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    return classes
+
+
 def test_near_duplicate_classes(spark):
     texts = [words(n) for n in (1, 3, 5, 40, 80, 200, 200)]
     for base in texts[3:6]:
@@ -57,17 +69,24 @@ def test_near_duplicate_classes(spark):
     rows = [(i, " ".join(t), "x") for i, t in enumerate(texts)] + [(500, None, "x"), (501, "...", "x"), (0, " ".join(texts[0]), "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string").repartition(6)
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(docs).collect()}
-    classes = list(range(len(texts)))
-    sets = [shingle_set(t) for t in texts]
-    for a in range(len(texts)):
-        for b in range(a):
-            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and classes[a] != classes[b]:
-                low, high = sorted((classes[a], classes[b]))
-                classes = [low if c == high else c for c in classes]
-    assert got == {**dict(enumerate(classes)), 500: 500, 501: 501}
+    assert got == {**dict(enumerate(brute_force_classes(texts))), 500: 500, 501: 501}
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_among_texts_around_a_common_passage(spark):
+    passage = words(100)
+    texts = []
+    for _ in range(150):
+        tail = [f"t{DRAW.getrandbits(40)}" for _ in range(24)]
+        texts += [passage + tail, passage + tail[:12] + [f"t{DRAW.getrandbits(40)}" for _ in range(12)]]
+    DRAW.shuffle(texts)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(6)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(docs).collect()}
+    classes = brute_force_classes(texts)
+    assert len(set(classes)) == 150
+    assert got == dict(enumerate(classes))
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
