@@ -220,3 +220,32 @@ def rolling_scores(table: DataFrame, *, window_days: int = 31, label: str = conf
     return squared_residual(out.select("station_id", "day", F.col("_s.n_train").alias("n_train"), "label",
                                        F.col("_s.prediction").alias("prediction"))).select(
         "station_id", "day", "n_train", "label", "prediction", "squared_residual")
+
+
+def cross_validate(table: DataFrame, reg_params: tuple[float, ...], *, label: str = config.LABEL,
+                   train_days=config.TRAIN_DAYS, channels=config.CHANNELS) -> DataFrame:
+    """Per station with at least two training days and ridge penalty: the error
+    on each training day under the model of the others (``heldout_rmse``), the
+    error of the model of all days on themselves, and whether the penalty has
+    the least held-out error (ties: the greatest penalty)."""
+    frame = model_frame(table.where(in_train_days(train_days)), label=label, channels=channels)
+
+    def validate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["day", "label"])
+        x, y = np.array(pdf["features"].tolist(), dtype=float), pdf["label"].to_numpy(dtype=float)
+        rows = []
+        for reg_param in reg_params if len(y) > 1 else ():
+            def error(train, test):
+                intercept, coef = solve_baseline(x[train], y[train], reg_param)
+                return intercept + x[test] @ coef - y[test]
+
+            days = np.arange(len(y))
+            heldout = np.array([error(days != d, d) for d in days])
+            rows.append((pdf["station_id"].iloc[0], reg_param, len(y), np.sqrt(np.mean(heldout**2)),
+                         np.sqrt(np.mean(error(days, days) ** 2))))
+        out = pd.DataFrame(rows, columns=["station_id", "reg_param", "n_train", "heldout_rmse", "training_rmse"])
+        ranked = out.sort_values(["heldout_rmse", "reg_param"], ascending=[True, False])
+        return out.assign(best=out.index == (ranked.index[0] if rows else -1))
+
+    return frame.select("station_id", "day", "label", "features").groupBy("station_id").applyInPandas(
+        validate, "station_id long, reg_param double, n_train long, heldout_rmse double, training_rmse double, best boolean")

@@ -270,6 +270,18 @@ def all_channel_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     return regression.all_channel_scores(materialize(_table(spark, base)))
 
 
+def baseline_cross_validation(spark: SparkSession, base: str,
+                              reg_params: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0)) -> DataFrame:
+    """How well the baseline model predicts training days it has not seen, per
+    station and ridge penalty, on clean samples. The minimum sample count
+    follows the sampling interval."""
+    folder = work_path(spark, "clean-samples")
+    sample_quarantine(spark, base, folder)
+    clean = [spark.read.parquet(f"{folder}/clean/{name}") for name in ("irradiance_obs", "ratio_obs", "variability_obs")]
+    p = Params(min_samples=daily.scaled_min_samples(_t(spark, base, "ratio_obs")))
+    return regression.cross_validate(anomaly.daily_features(*clean, p), reg_params)
+
+
 def rolling_baseline_scores(spark: SparkSession, base: str, window_days: int = 31) -> DataFrame:
     return regression.rolling_scores(materialize(_table(spark, base)), window_days=window_days)
 
