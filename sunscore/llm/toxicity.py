@@ -1,9 +1,10 @@
 """Toxic texts by compression distance.
 
 Two zstandard dictionaries are made, one of ordinary words and one that also
-holds words typical of toxic texts. A window of text that compresses clearly
-better with the second resembles toxic text. The window is one word, so that a
-single insult in a long text stands out; a text scores by its most toxic window.
+holds words typical of toxic texts. A word that compresses clearly better with
+the second resembles toxic text. Two signs count, and the stronger one decides:
+the most toxic word, so that a single insult in a long text stands out, and what
+all words of the text save together, so that many weaker ones add up.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ TOXIC_WORDS = 2_000
 LEAST_GAIN = 12.0
 LEAST_RATIO = 8.0
 REMEMBERED_WORDS = 300_000
+#: Ordinary words save up to so many bytes by chance.
+CHANCE_BYTES = 2
+#: Added to a text's number of different words, so that one word does not decide
+#: a very short text.
+LEAST_WORDS = 10
 
 _WORDS = re.compile(r"[^\W_]+")
 
@@ -56,13 +62,17 @@ def text_words(text: str | None) -> list[str]:
 
 
 class ToxicityModel(NamedTuple):
-    """Words of the two dictionaries, most typical first, and the logistic
-    curve from a text's window gain to a probability."""
+    """Words of the two dictionaries, most typical first, and the slope and
+    intercept of each sign's logistic curve to a probability."""
 
     ordinary: list[str]
     toxic: list[str]
-    slope: float = 1.0
-    intercept: float = 0.0
+    curves: tuple[tuple[float, float], ...] = ()
+
+    def probabilities(self, signs: np.ndarray) -> np.ndarray:
+        """Of texts given as rows of signs."""
+        slopes, intercepts = np.array(self.curves).T
+        return logistic(signs * slopes + intercepts).max(1)
 
 
 def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
@@ -73,24 +83,33 @@ def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=_PARAMETERS)
 
 
-class WindowGains(dict):
-    """Word to the share of its bytes that the toxic dictionary saves."""
+class WordGains(dict):
+    """Word to the share of its bytes that the toxic dictionary saves, and to
+    the bytes saved beyond chance."""
 
     def __init__(self, model: ToxicityModel):
         self._ordinary = _compressor(model.ordinary).compress
         self._toxic = _compressor(model.toxic + model.ordinary).compress
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[float, int]:
         window = f" {word} ".encode()
         padded = _PADDING + window + _PADDING
-        gain = (len(self._ordinary(padded)) - len(self._toxic(padded))) / len(window)
+        saved = len(self._ordinary(padded)) - len(self._toxic(padded))
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = gain
+        self[word] = gain = saved / len(window), max(0, saved - CHANCE_BYTES)
         return gain
 
-    def of_text(self, text: str | None) -> float:
-        return max(map(self.__getitem__, text_words(text)), default=0.0)
+    def signs(self, texts: pd.Series) -> np.ndarray:
+        """A row per text: the largest share of a word, and the bytes that its
+        different words save together. Chance savings spread with the root of
+        the number of words, so the sum is divided by that."""
+        signs = np.zeros((len(texts), 2))
+        for row, text in zip(signs, texts):
+            if words := set(text_words(text)):
+                shares, saved = zip(*map(self.__getitem__, words))
+                row[:] = max(0.0, *shares), sum(saved) / math.sqrt(len(words) + LEAST_WORDS)
+        return signs
 
 
 def _word_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,37 +140,35 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from about ``most_texts`` labelled documents at most, evenly from
     both classes. A fifth of them (equal texts together) is kept back to set the
-    curve, which passes one half at the best threshold. Without toxic and
+    curves, which pass one half at the best threshold. Without toxic and
     ordinary texts in it every text scores near the share of toxic ones."""
     sample = materialize(
         labelled_texts(docs, labels, label, most_texts).withColumn("kept_back", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
     )
     model = ToxicityModel(*_typical_words(sample.where(~F.col("kept_back"))))
 
-    def gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        windows = WindowGains(model)
+    def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gains = WordGains(model)
         for batch in batches:
-            yield pd.DataFrame({"gain": batch["text"].map(windows.of_text), "label": batch["label"]})
+            yield pd.DataFrame(gains.signs(batch["text"]), columns=["word", "total"]).assign(label=batch["label"].to_numpy())
 
-    seen = sample.where("kept_back").select("text", "label").mapInPandas(gains, "gain double, label int").toPandas()
+    seen = sample.where("kept_back").select("text", "label").mapInPandas(signs, "word double, total double, label int").toPandas()
     y = seen["label"].to_numpy(int)
     if len(set(y)) < 2:
         share = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.0
-        return model._replace(slope=0.0, intercept=math.log(max(share, 1e-6) / (1 - share)))
-    slope, intercept = fit_logistic(seen["gain"].to_numpy(float), y)
-    return model._replace(slope=slope, intercept=intercept)
+        return model._replace(curves=((0.0, math.log(max(share, 1e-6) / (1 - share))),) * 2)
+    return model._replace(curves=tuple(fit_logistic(seen[sign].to_numpy(float), y) for sign in ("word", "total")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with the probability that the text is toxic. Null texts and
-    texts without words have no window that gains."""
+    texts without words show no sign."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = ToxicityModel(*shared.value)
-        windows = WindowGains(model)
+        gains = WordGains(model)
         for texts in batches:
-            gains = np.array([windows.of_text(t) for t in texts], float)
-            yield pd.Series(logistic(gains * model.slope + model.intercept))
+            yield pd.Series(model.probabilities(gains.signs(texts)))
 
     return docs.withColumn(score, F.pandas_udf(scored, "double")(F.col(text).cast("string")))

@@ -57,6 +57,25 @@ def test_toxicity(spark):
     assert scored.where("doc_id >= 900 AND score < 0.5").count() == 3
 
 
+def test_toxicity_adds_up_over_words(spark):
+    # Made-up words: "zwurbel" stands for an insult of one language. Toxic texts
+    # of the other hold several forms of a stem, a third of the ordinary ones one.
+    def text(i, lang, toxic):
+        if lang == "aa":
+            signs = ["zwurbel"] * toxic
+        else:
+            signs = ["quomp" + "".join(DRAW.choices(SYLLABLES["bb"], k=2)) for _ in range(8 if toxic else i % 3 == 0)]
+        return " ".join(f"{sentence(lang, 20)} {sign}" for sign in signs + [""] * (8 - len(signs)))
+
+    rows = [(i, text(i, lang, toxic), lang, toxic) for i in range(1200) for lang, toxic in [(("aa", "bb")[i // 5 % 2], int(i % 5 == 4))]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train_toxicity_model(docs, docs.where("doc_id < 900").select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(docs.where("doc_id >= 900"), model).collect()
+    for lang in ("aa", "bb"):
+        for toxic in (0, 1):
+            assert np.mean([(r["score"] >= 0.5) == toxic for r in scored if (r["lang"], r["toxic"]) == (lang, toxic)]) > 0.9
+
+
 def test_archive_round_trip(spark, scratch):
     payloads = [None, "", "one", "two", "one", "é" * 5000, "one", "3"]
     pages = [((1 << 60) + i, f"http://a.example/{i} x", p, i) for i, p in enumerate(payloads * 5)]
