@@ -1,11 +1,12 @@
 """Near-duplicate documents by probability MinHash.
 
-Every five-word shingle of a text sends out random arrivals, the more often the
-more it weighs, and each register keeps its earliest one. Once all registers are
-filled, arrivals later than the latest of them no longer matter, which ends the
-draw early. Two texts agree in a register with the probability that is their
-weighted (probability) Jaccard similarity. Texts that agree in all registers of
-a band become candidates, and candidates are verified on their exact shingles.
+Every distinct five-word shingle of a text sends out random arrivals, and each
+register keeps its earliest one. Once all registers are filled, arrivals later
+than the latest of them no longer matter, which ends the draw early. All shingles
+weigh the same, however often a text repeats them, so two texts agree in a
+register with the probability that is their Jaccard similarity. Texts that agree
+in all registers of a band become candidates, and candidates are verified on
+their exact shingles.
 """
 
 from __future__ import annotations
@@ -38,25 +39,25 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return hash_runs(words, min(len(words), SHINGLE_WORDS)) if len(words) else words
 
 
-def signatures(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """The shingle that holds each register, for texts given as distinct
-    shingles and their weights; none may be empty."""
-    text = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
-    shingle, weight = (np.concatenate(x) for x in zip(*sets))
+    shingles; none may be empty."""
+    text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shingle = np.concatenate(sets)
     earliest = np.full(len(sets) * REGISTERS, np.inf)
     holder = np.zeros(len(earliest), np.uint64)
     time, draw = np.zeros(len(shingle)), np.uint64(0)
     while len(shingle):
         draw += np.uint64(1)
         random = mix(shingle + draw * np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log(((random >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / weight
+        time = time - np.log(((random >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
         register = text * REGISTERS + (mix(random) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(earliest, register, time)
         won = earliest[register] == time
         holder[register[won]] = shingle[won]
         latest = earliest.reshape(-1, REGISTERS).max(1)
         on = time < latest[text]
-        text, shingle, weight, time = text[on], shingle[on], weight[on], time[on]
+        text, shingle, time = text[on], shingle[on], time[on]
     return holder.reshape(-1, REGISTERS)
 
 
@@ -77,8 +78,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = words.hashes[first:end]
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).hexdigest() if len(own) else None)
                 if len(own):
-                    distinct, counts = np.unique(shingles(own), return_counts=True)
-                    sets.append((distinct, 1 + np.log(counts)))
+                    sets.append(np.unique(shingles(own)))
             bands = _band_hashes(signatures(sets)).ravel() if sets else np.empty(0, np.int64)
             offsets = np.cumsum([0, *(BANDS * (d is not None) for d in digests)]).astype(np.int32)
             columns = [batch.column(0).slice(words.row, len(digests)), pa.array(digests, pa.string()), pa.ListArray.from_arrays(offsets, bands)]

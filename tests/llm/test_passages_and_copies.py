@@ -87,6 +87,18 @@ def test_pairs_among_texts_around_a_common_passage(spark):
     assert got == dict(enumerate(classes))
 
 
+def test_pairs_that_repeat_a_line_differently_often(spark):
+    texts = []
+    for _ in range(30):
+        text, line = ([f"t{DRAW.getrandbits(40)}" for _ in range(n)] for n in (104, 20))
+        texts += [text, text + line * 30]
+        line = [f"t{DRAW.getrandbits(40)}" for _ in range(20)]
+        texts += [text[:30][::-1] + line * 2, text[:30][::-1] + line * 1000]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(6)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
