@@ -21,6 +21,7 @@ KINDS = (*BASE_KINDS, "iban", "local_phone")
 #: Words within this many characters before a span adjust its score.
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
+MOST_IBAN_CHARS = 34
 
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,7 +30,29 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+_IBAN_GROUP = re.compile(r" ?[A-Z0-9]+(?![A-Za-z0-9])")
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FK FO FI GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LENGTHS = {country: length for length, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.(-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,5}){1,4}(?![0-9A-Za-z])")
 _PHONE_WORDS = re.compile(r"\b(?:phone|tel|telephone|call|mobile|fax|telefon|handy|téléphone|teléfono|móvil)\b", re.I)
 _OTHER_NUMBER_WORDS = re.compile(r"\b(?:order|invoice|isbn|version|date|ref|id)\b", re.I)
@@ -51,7 +74,7 @@ def luhn_valid(digits: str) -> bool:
 def iban_valid(value: str) -> bool:
     compact = value.replace(" ", "")
     moved = compact[4:] + compact[:4]
-    return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
+    return 15 <= len(compact) <= MOST_IBAN_CHARS and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -65,6 +88,26 @@ def _emails(text: str) -> Iterator[Span]:
             yield Span(start, "email", last)
 
 
+def _ibans(text: str) -> Iterator[Span]:
+    """Account numbers end with a group of characters. The country tells their
+    length; where it is not known, the longest valid number counts."""
+    last = 0
+    for m in _IBAN_START.finditer(text):
+        if m.start() < last:
+            continue
+        ends, end, most = [], m.end(), m.start() + 2 * MOST_IBAN_CHARS
+        while group := _IBAN_GROUP.match(text, end, most):
+            end = group.end()
+            ends.append(end)
+        length = _IBAN_LENGTHS.get(m[0][:2])
+        for end in reversed(ends):
+            value = text[m.start() : end]
+            if length in (None, len(value.replace(" ", ""))) and iban_valid(value):
+                last = end
+                yield Span(m.start(), "iban", end)
+                break
+
+
 def _digits(value: str) -> str:
     return "".join(c for c in value if "0" <= c <= "9")
 
@@ -97,7 +140,7 @@ def find_spans(text: str | None) -> list[Span]:
             found.append(Span(m.start(), "phone", m.end()))
     base = sorted(found)
     taken = {p for s in base for p in (s.start, s.end)}
-    found += [Span(m.start(), "iban", m.end()) for m in _IBAN.finditer(text) if iban_valid(m[0])]
+    found += _ibans(text)
     found += [s for s in _local_phones(text) if s.start not in taken and s.end not in taken]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 

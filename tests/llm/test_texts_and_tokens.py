@@ -55,6 +55,17 @@ def test_checksums_and_context_decide():
     assert pii.redact("mail me@example.com!") == "mail <email>!"
 
 
+def test_account_numbers_end_where_their_country_says():
+    # well-known example numbers, and one made up for a country without a known length
+    british, german, other = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "ZZ33 1234 5678 9012 345"
+    assert pii.iban_valid(other)
+    for number in (british, german, other):
+        for after in ("", " BIC DEUTDEFF", " EUR 500", " 500", ", 12", " A", f" {british}"):
+            text = f"AB12 {number}{after}"
+            assert pii.redact(text) == "AB12 <iban>" + after.replace(british, "<iban>"), text
+    assert pii.find_spans(f"{german}EUR") == pii.find_spans("GB82 " * 50_000) == []
+
+
 def test_odd_texts(spark):
     rows = [(1, None, "x"), (2, "", "x"), (2, "", "x"), (3, "9" * 200_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
