@@ -134,38 +134,39 @@ def write_archive(
     """
     records = pages.select(
         F.col(key).cast("long").alias("key"), F.col(uri).alias("uri"), F.coalesce(F.col(payload), F.lit("")).alias("payload")
-    )
-    digests = records.select("key", F.sha1("payload").alias("digest"))
+    ).withColumn("digest", F.sha1("payload"))
+    digests = records.select("key", "digest")
     shared = digests.groupBy("digest").agg(F.max("key").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(shared, "digest").where(~F.col("key").eqNullSafe(F.col("holder"))).select("key", "holder")
+    revisits = digests.join(shared, "digest").where(~F.col("key").eqNullSafe(F.col("holder"))).select("key", "digest", "holder")
     bounds = _shard_bounds(records)
 
     @F.pandas_udf("int")
     def shard(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, keys.to_numpy(np.int64)).astype(np.int32))
 
-    # A note that a key is a revisit sorts just before the key's record, so the
-    # payloads move once, in the range sort.
-    notes = revisits.distinct().select("key", F.lit(None).cast("string").alias("uri"), F.lit(None).cast("string").alias("payload"), "holder")
+    # A note that a key's payload is held elsewhere sorts just before the records
+    # with that key and payload, so the payloads move once, in the range sort.
+    nothing = F.lit(None).cast("string")
+    notes = revisits.distinct().select("key", nothing.alias("uri"), nothing.alias("payload"), "digest", "holder")
     dealt = records.withColumn("holder", F.lit(None).cast("long")).unionByName(notes).withColumn("shard", shard(F.coalesce("key", F.lit(-(1 << 63)))))
     ordered = dealt.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions(
-        "shard", F.col("key").asc_nulls_first(), F.col("payload").isNotNull(), F.xxhash64("payload"), "uri"
+        "shard", F.col("key").asc_nulls_first(), "digest", F.col("payload").isNotNull(), "uri"
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, file, number, note = [], None, 0, None
         open_store(folder)[0].create_dir(open_store(folder)[1], recursive=True)
         for batch in batches:
-            for key, uri, payload, holder, shard in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, uri, payload, digest, holder, shard in zip(*(column.to_pylist() for column in batch.columns)):
                 if payload is None:
-                    note = (key, holder)
+                    note = (key, digest, holder)
                     continue
                 if file is not None and (file.shard != shard or file.bytes >= file_bytes):
                     number = number + 1 if file.shard == shard else 0
                     done.append(file.commit())
                     file = None
                 file = file or _ArchiveFile(folder, shard, number, date)
-                refers_to = note[1] if note is not None and note[0] == key else None
+                refers_to = note[2] if note is not None and note[:2] == (key, digest) else None
                 file.add(key, page_record(key, uri, payload.encode(), refers_to, date))
         if file is not None:
             done.append(file.commit())

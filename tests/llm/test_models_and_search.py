@@ -100,6 +100,17 @@ def test_archive_round_trip(spark, scratch):
             assert (row["record_type"], row["refers_to"], row["payload"]) == ("revisit", holder, None)
 
 
+def test_archive_keeps_every_payload_of_null_and_repeated_keys(spark, scratch):
+    pages = [(None, "shared"), (None, "own"), (None, "other"), (1, "shared"), (1, "first"), (2, "shared"), (2, "second"), (2, "third"), (3, "third"), (3, "first")]
+    warc.write_archive(spark.createDataFrame([(k, "u", p) for k, p in pages], "page_id long, url string, html string"), f"{scratch}/a")
+    got = {(r["key"], r["payload_digest"]): (r["refers_to"], r["payload"]) for r in warc.read_archive(spark, f"{scratch}/a").collect()}
+    holders = {"shared": 2, "first": 3, "third": 3}
+    for key, payload in pages:
+        holder = holders.get(payload, key)
+        expected = (None, payload.encode()) if key == holder else (holder, None)
+        assert got[key, warc.sha1_base32(payload.encode())] == expected
+
+
 def test_neighbours(spark):
     random_ = np.random.default_rng(4)
     vectors = random_.normal(size=(1200, 16)).astype(np.float32)
