@@ -27,9 +27,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates.group_near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates. Rows
+    are told apart by id and text, and of rows equal in both one stays."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.group_near_duplicates(rows, "_row").toDF("_row", "_group").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from sunscore.llm import decontaminate, near_duplicates
 from sunscore.llm.components import connected_components
 
@@ -99,6 +100,14 @@ def test_pairs_that_repeat_a_line_differently_often(spark):
     assert got == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_one_row_of_each_group_stays(spark):
+    copied, unique, other = (" ".join(f"t{DRAW.getrandbits(40)}" for _ in range(40)) for _ in range(3))
+    rows = [(1, copied), (1, copied), (2, copied + " end"), (2, unique), (3, other), (None, other), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, copied), (2, unique), (3, other), (4, None)]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
