@@ -38,3 +38,11 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force their recomputation."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new work table and read back. Unlike a checkpoint, a
+    table has a known size, so joins broadcast it only if it is small."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
