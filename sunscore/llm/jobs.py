@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from sunscore.llm import (
     bpe,
+    clustering,
     decontaminate,
     labelled,
     language,
+    line_dedup,
     near_duplicates,
     neighbours,
     pii,
     quality,
     sharding,
     toxicity,
+    vector_codes,
     warc,
 )
 from sunscore.plans.storage import work_path
@@ -107,3 +110,19 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.group_near_duplicates(read_table(spark, base, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector as four bytes, with the error of that."""
+    return vector_codes.compress_vectors(read_table(spark, base, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster that every vector belongs to."""
+    return clustering.cluster_vectors(read_table(spark, base, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that many documents repeat."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
