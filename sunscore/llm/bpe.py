@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces, and pairs of tokens, that a worker remembers before it
-#: starts afresh.
-REMEMBERED_PIECES = 300_000
-REMEMBERED_PAIRS = 500_000
+#: Encoded pieces, and pairs of tokens, that a task remembers before it starts
+#: afresh.
+REMEMBERED_PIECES = 100_000
+REMEMBERED_PAIRS = 200_000
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -173,6 +173,11 @@ class Encoder:
         """Token ids of a text; null and empty texts have none."""
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text or ""))), "<u4")
 
+    def forget(self) -> None:
+        """Free what was remembered of the texts so far."""
+        self._pieces.clear()
+        self.vocabulary.known_pairs.clear()
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids.tolist()))
 
@@ -181,9 +186,11 @@ _encoders: dict[tuple[str, str], Encoder] = {}
 
 
 def _encoder(lines: bytes, pattern: str) -> Encoder:
-    """One encoder per worker process and vocabulary."""
+    """The worker process's encoder, kept for the next task of the same
+    vocabulary."""
     key = (hashlib.sha256(lines).hexdigest(), pattern)
     if key not in _encoders:
+        _encoders.clear()
         _encoders[key] = Encoder(parse_ranks(lines), pattern)
     return _encoders[key]
 
@@ -219,6 +226,7 @@ def encode_texts(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x, k) for x, k in zip(out, kinds))], names=["doc_id", *names]
             )
+        encoder.forget()
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
     columns = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"

@@ -26,7 +26,7 @@ MAX_TRAINING_TEXTS = 12_000
 SLOTS = 1 << 18
 PASSES = 15
 ACCEPTED = 0.7
-REMEMBERED_TOKENS = 300_000
+REMEMBERED_TOKENS = 100_000
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
@@ -63,18 +63,22 @@ class _Forms(dict):
         return slot
 
 
-_tokens, _forms = _Tokens(), _Forms()
+class Features:
+    """The n-grams of texts. Tokens seen before are remembered for as long as
+    the object lives, which is one task."""
 
+    def __init__(self) -> None:
+        self._tokens, self._forms = _Tokens(), _Forms()
 
-def features(text: str) -> np.ndarray:
-    """Slots of the n-grams that a text has, each once."""
-    tokens = _TOKENS.findall(text)
-    if not tokens:
-        return np.empty(0, np.int32)
-    slots, forms = zip(*map(_tokens.__getitem__, tokens))
-    forms = [form if token != before else "=" for form, token, before in zip(forms, tokens, [None, *tokens])]
-    runs = chain(set(zip(forms)), set(zip(forms, forms[1:])), set(zip(forms, forms[1:], forms[2:])))
-    return np.unique(np.fromiter(chain(set(slots), map(_forms.__getitem__, runs)), np.int32))
+    def __call__(self, text: str) -> np.ndarray:
+        """Slots of the n-grams that a text has, each once."""
+        tokens = _TOKENS.findall(text)
+        if not tokens:
+            return np.empty(0, np.int32)
+        slots, forms = zip(*map(self._tokens.__getitem__, tokens))
+        forms = [form if token != before else "=" for form, token, before in zip(forms, tokens, [None, *tokens])]
+        runs = chain(set(zip(forms)), set(zip(forms, forms[1:])), set(zip(forms, forms[1:], forms[2:])))
+        return np.unique(np.fromiter(chain(set(slots), map(self._forms.__getitem__, runs)), np.int32))
 
 
 class QualityModel(NamedTuple):
@@ -85,9 +89,8 @@ class QualityModel(NamedTuple):
     slope: float
     intercept: float
 
-    def margin(self, text: str) -> float:
-        """Of a text's weights, divided by the root of their number."""
-        found = features(text)
+    def margin(self, found: np.ndarray) -> float:
+        """The weights of a text's slots, divided by the root of their number."""
         return float(self.weights[found].sum() / max(1, len(found)) ** 0.5 + self.bias)
 
 
@@ -124,6 +127,7 @@ def train_quality_model(
     With fewer than two classes every text scores the share of label 1."""
 
     def featurize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        features = Features()
         for batch in batches:
             yield pd.DataFrame({"slots": batch["text"].map(features), "label": batch["label"]})
 
@@ -146,10 +150,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     no n-grams and all get the same score, that of the bias."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        model = shared.value
-        margins = texts.fillna("").map(model.margin).to_numpy(float)
-        return pd.Series(logistic(margins * model.slope + model.intercept))
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model, features = shared.value, Features()
+        for texts in batches:
+            margins = np.array([model.margin(features(text)) for text in texts.fillna("")], float)
+            yield pd.Series(logistic(margins * model.slope + model.intercept))
 
-    return docs.withColumn(score, scored(F.col(text).cast("string")))
+    return docs.withColumn(score, F.pandas_udf(scored, "double")(F.col(text).cast("string")))

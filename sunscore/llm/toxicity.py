@@ -24,13 +24,11 @@ from sunscore.llm.labelled import fit_logistic, labelled_texts, logistic
 from sunscore.plans.storage import materialize
 
 MAX_TRAINING_TEXTS = 12_000
-ORDINARY_WORDS = 6_000
-TOXIC_WORDS = 2_000
 #: A word is typical of toxic texts from this log-likelihood gain and this
 #: frequency ratio on.
 LEAST_GAIN = 12.0
 LEAST_RATIO = 8.0
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: Ordinary words save up to so many bytes by chance.
 CHANCE_BYTES = 2
 #: Added to a text's number of different words, so that one word does not decide
@@ -76,7 +74,8 @@ class ToxicityModel(NamedTuple):
 
 
 def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
-    """The most typical words come last: near matches are found first."""
+    """The most typical words come last: near matches are found first, and what
+    lies beyond the compressor's window is the rarest."""
     content = f" {' '.join(reversed(words))} ".encode() + _PADDING
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=_PARAMETERS)
@@ -130,8 +129,8 @@ def _typical_words(sample: DataFrame) -> tuple[list[str], list[str]]:
     expected = (F.col("ordinary") + 1) * F.lit(share)
     gain = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
     typical = counts.where((F.col("toxic") > 0) & (F.col("toxic") >= LEAST_RATIO * expected)).withColumn("gain", gain)
-    toxic = typical.where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), "word").limit(TOXIC_WORDS).collect()
-    ordinary = counts.where("ordinary > 2").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS).collect()
+    toxic = typical.where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), "word").collect()
+    ordinary = counts.where("ordinary > 2").orderBy(F.desc("ordinary"), "word").collect()
     return [r["word"] for r in ordinary], [r["word"] for r in toxic]
 
 

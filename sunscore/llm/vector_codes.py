@@ -61,19 +61,19 @@ class Codebook:
         best, distance = np.zeros(len(points), np.int64), np.zeros(len(points), np.int64)
         left, radius = np.arange(len(points)), np.full(len(points), self.radius)
         while len(left):
-            masks = self.within(points[left], radius[left])
-            bits = np.unpackbits(masks.astype("<u8").view(np.uint8), axis=1, bitorder="little")
-            point, entry = np.nonzero(bits)
-            apart = ((points[left[point]] - self.entries[entry]) ** 2).sum(1)
-            order = np.lexsort((entry, apart, point))
-            found, first = np.unique(point, return_index=True)
-            best[left[found]], distance[left[found]] = entry[order[first]], apart[order[first]]
+            masks = self.within(points[left], radius[left]).astype("<u8").view(np.uint8)
+            near = np.unpackbits(masks, axis=1, count=len(self.entries), bitorder="little")
+            point, entry = np.nonzero(near)
+            apart = np.zeros(len(point), np.int64)
+            for own, values in zip(points[left].T, self.entries.T):
+                apart += (own[point] - values[entry]) ** 2
+            table = np.full(near.shape, np.iinfo(np.int64).max)
+            table[point, entry] = apart
+            best[left], distance[left] = table.argmin(1), table.min(1)
             # An entry beyond the radius may not be the nearest, but none farther off can be.
-            reached = np.zeros(len(left), bool)
-            reached[found] = distance[left[found]] <= radius[left[found]] ** 2
-            wider = 2 * radius[left]
-            wider[found] = np.ceil(np.sqrt(distance[left[found]])).astype(np.int64) + 1
-            radius[left] = wider
+            found = near.any(1)
+            reached = found & (distance[left] <= radius[left] ** 2)
+            radius[left] = np.where(found, np.ceil(np.sqrt(distance[left])).astype(np.int64) + 1, 2 * radius[left])
             left = left[~reached]
         return best, distance
 

@@ -27,6 +27,18 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language.identify_languages(docs, untrained).collect()} == {"und"}
 
 
+def test_more_words_than_are_remembered():
+    words = [w for _ in range(300) for w in sentence(n=5).split()]
+    hashes = np.concatenate([np.unique(language.unit_hashes({g for w in words for g in language.grams(w, n)}, n)) for n in (1, 2)])
+    model = language.LanguageModel(["aa", "bb"], np.sort(hashes), np.random.default_rng(1).normal(size=(len(hashes), 2)).astype(np.float32))
+    some, all_ = language.WordScores(model, 40), language.WordScores(model)
+    for at in range(0, 1500, 30):
+        text = words[at : at + 30] + words[:5]
+        expected = model.word_scores(text).sum(axis=0, dtype=float)
+        assert np.allclose(some.total(text), expected, atol=1e-4) and np.allclose(all_.total(text), expected, atol=1e-4)
+    assert np.allclose(some.total(words), model.word_scores(words).sum(axis=0, dtype=float), atol=1e-2)
+
+
 def labelled_rows(spark, make):
     rows = [(i, make(i % 2), i % 2) for i in range(400)]
     docs = spark.createDataFrame([*[r[:2] for r in rows], (900, None), (901, ""), (901, "")], "doc_id long, text string").withColumn("label", F.lit("x"))
