@@ -50,12 +50,14 @@ def duplicate_sample_report(irradiance: DataFrame, deliveries: DataFrame) -> Dat
     keys = ["station_id", "channel"]
     cols = irradiance.columns
     no_id = [c for c in cols if c != "delivery_id"]
-    total = irradiance.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    exact = irradiance.groupBy(*cols).agg(F.lit(1).alias("_one")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_d_all"))
-    loose = irradiance.groupBy(*no_id).agg(F.lit(1).alias("_one")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_d_noid"))
+    # One scan: rows are counted per distinct row, then without the delivery.
+    distinct = irradiance.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    loose = distinct.groupBy(*no_id).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_versions"))
+    counts = loose.groupBy(*keys).agg(
+        F.sum("_n").alias("n_rows"), F.sum("_versions").alias("_d_all"), F.count(F.lit(1)).alias("_d_noid"))
     files = (resent_deliveries(deliveries.where(F.col("kind") == "irradiance"))
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_files")))
-    out = total.join(exact, keys).join(loose, keys).join(files, keys, "left")
+    out = counts.join(files, keys, "left")
     n_exact = F.col("n_rows") - F.col("_d_all")
     return out.select(*keys, "n_rows", n_exact.alias("n_exact_extra"),
                       (F.col("n_rows") - F.col("_d_noid") - n_exact).alias("n_resent_extra"),
@@ -72,9 +74,12 @@ def with_fault(samples: DataFrame, deliveries: DataFrame, kind: str) -> DataFram
     if kind != "variability":
         same = same & F.coalesce(F.col("channel") == F.col("_channel"), F.lit(False))
     timed = is_finite_value("day") & is_finite_value("day_frac") & F.col("day_frac").between(0, 1)
+    measured = F.lit(True)
+    for value in sorted({kind, "variability"}):
+        measured &= F.coalesce(is_finite_value(value) & (F.col(value) != SENTINEL), F.lit(False))
     reason = (F.when(F.col("_known").isNull(), "no_delivery").when(~same, "wrong_source")
               .when(~F.coalesce(timed, F.lit(False)), "bad_time")
-              .when(~F.coalesce(is_finite_value(kind) & (F.col(kind) != SENTINEL), F.lit(False)), "bad_value"))
+              .when(~measured, "bad_value"))
     return samples.join(source, "delivery_id", "left").select(*samples.columns, reason.alias("reason"))
 
 
@@ -116,14 +121,11 @@ def delivery_reconciliation(deliveries: DataFrame, irradiance: DataFrame, ratio:
     j = counts.join(d, "delivery_id", "full_outer")
     mine = F.when(F.col("format") == "csv", F.col("_src") == "csv").otherwise(F.col("_src") == F.lower(F.col("kind")))
     outside = mine & (F.col("_src") != "csv") & ((F.col("day") < F.col("first_day")) | (F.col("day") > F.col("last_day")) | F.isnan("day"))
-    known = j.where(F.col("_known")).groupBy("delivery_id", "kind").agg(
-        F.coalesce(F.sum(F.when(mine, F.col("_n"))), F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).cast("long").alias("n_outside_span"))
-    unknown = j.where(F.col("_known").isNull()).groupBy("delivery_id").agg(
-        F.sum("_n").cast("long").alias("n_rows")).select(
-        "delivery_id", F.lit(None).cast("string").alias("kind"), "n_rows",
-        F.lit(None).cast("long").alias("n_outside_span"))
-    return known.unionByName(unknown).withColumn("empty", F.col("n_rows") == 0)
+    total = j.groupBy("delivery_id", "kind", "_known").agg(
+        F.coalesce(F.sum(F.when(F.col("_known").isNull() | mine, F.col("_n"))), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).alias("_outside"))
+    return total.select("delivery_id", "kind", "n_rows", F.when(F.col("_known"), F.col("_outside")).alias("n_outside_span"),
+                        (F.col("n_rows") == 0).alias("empty"))
 
 
 def sample_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:

@@ -128,13 +128,13 @@ def check_training(models: DataFrame, *, n_coefficients: int = 38, require: bool
     stations whose training days do not outnumber the coefficients.
     ``models`` is small (one row per station) and should be materialized by
     the caller."""
-    summary = models.agg(F.count(F.lit(1)).alias("n"),
-                         F.sum(F.when(F.col("n_train") <= n_coefficients, 1).otherwise(0)).alias("few")).first()
-    if require and (not summary or summary["n"] == 0):
+    few = F.when(F.col("n_train") <= n_coefficients, F.col("station_id"))
+    summary = models.agg(F.count(F.lit(1)).alias("n"), F.count(few).alias("few"), F.min(few).alias("first")).first()
+    if require and summary["n"] == 0:
         raise NoTrainingDaysError("no station has a complete feature day in the training range")
-    if summary and summary["few"]:
-        msg = (f"{summary['few']} of {summary['n']} stations have no more training days than the "
-               f"{n_coefficients} model coefficients; their models are least-norm solutions")
+    if summary["few"]:
+        msg = (f"{summary['few']} of {summary['n']} stations (the first is {summary['first']}) have no more training days "
+               f"than the {n_coefficients} model coefficients; their models are least-norm solutions")
         warnings.warn(msg, stacklevel=2)
         log.warning(msg)
 
@@ -175,6 +175,22 @@ def score_test_days(table: DataFrame, models: DataFrame, *, label: str = config.
         "station_id", "day", "label", "prediction", "squared_residual")
 
 
+def explain_scores(table: DataFrame, models: DataFrame, *, label: str = config.LABEL,
+                   train_days=config.TRAIN_DAYS, channels=config.CHANNELS) -> DataFrame:
+    """What each feature of a test day adds to prediction - label, compared with
+    its mean over the station's training days. The contributions of a day sum up
+    to its residual."""
+    names = config.feature_columns(channels)
+    means = table.where(in_train_days(train_days)).groupBy("station_id").agg(*[F.avg(c).alias(c) for c in names])
+    usual = means.unpivot("station_id", names, "feature", "usual")
+    weights = models_long(models, label=label, channels=channels).select("station_id", F.col("term").alias("feature"), "coefficient")
+    days = table.where(in_test_days(train_days)).unpivot(["station_id", "day"], names, "feature", "value")
+    change = F.col("value") - F.col("usual")
+    return (days.join(usual.join(weights, ["station_id", "feature"], "left"), ["station_id", "feature"])
+            .select("station_id", "day", "feature", "value", "usual",
+                    F.when(F.col("feature") == label, -change).otherwise(F.col("coefficient") * change).alias("contribution")))
+
+
 def all_channel_scores(table: DataFrame, *, train_days=config.TRAIN_DAYS,
                        channels=config.CHANNELS, reg_param: float = 0.0) -> DataFrame:
     """Test-day scores with each channel's amplitude in turn as the label."""

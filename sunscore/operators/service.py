@@ -64,6 +64,38 @@ def anomaly_detection_quality(top: DataFrame, entries: DataFrame, *, channel: in
                     F.coalesce(F.col("n_fault_entries"), F.lit(0)).cast("long").alias("n_fault_entries")))
 
 
+def reconcile_faults(losses: DataFrame, levels: DataFrame, entries: DataFrame) -> DataFrame:
+    """Lasting losses of signal against logged faults.
+
+    A row per loss and fault that meet ('logged'), per loss that meets none
+    ('unlogged') and per fault that meets none: 'unseen' if its station and
+    channel have a level within its span, else 'no_data'. A fault without a
+    channel concerns all of them, one without an end is open."""
+    faults = entries.where("is_fault").select(
+        "entry_id", F.col("station_id").alias("_station"), F.col("channel").alias("_channel"), "start_day", "end_day")
+    same = (F.col("station_id") == F.col("_station")) & (F.col("_channel").isNull() | (F.col("_channel") == F.col("channel")))
+    watched = (faults.join(levels.where(~F.isnan("day")).select("station_id", "channel", "day"), same & _in_window(), "left_semi")
+               .select("entry_id", F.lit(True).alias("_watched")))
+    meets = (F.col("start_day") <= F.col("loss_end")) & (F.col("end_day").isNull() | (F.col("end_day") >= F.col("loss_start")))
+    status = (F.when(F.col("entry_id").isNull(), "unlogged").when(F.col("loss_start").isNotNull(), "logged")
+              .when(F.col("_watched"), "unseen").otherwise("no_data"))
+    return losses.join(faults, same & meets, "full_outer").join(watched, "entry_id", "left").select(
+        status.alias("status"), F.coalesce("station_id", "_station").alias("station_id"),
+        F.coalesce("channel", "_channel").alias("channel"), "loss_start", "loss_end", "n_days", "min_level", "entry_id",
+        (F.col("start_day") - F.col("loss_start")).alias("delay_days"))
+
+
+def with_log(spans: DataFrame, entries: DataFrame, category: str) -> DataFrame:
+    """``spans`` (station_id, first_day, last_day) with ``logged``: whether an
+    entry of ``category`` concerns the station within the span."""
+    noted = entries.where(F.col("category") == category).select(F.col("station_id").alias("_station"), "start_day", "end_day")
+    meets = ((F.col("station_id") == F.col("_station")) & (F.col("start_day") <= F.col("last_day"))
+             & (F.col("end_day").isNull() | (F.col("end_day") >= F.col("first_day"))))
+    logged = spans.join(noted, meets, "left_semi").select("station_id", "first_day", F.lit(True).alias("_logged"))
+    return spans.join(logged, ["station_id", "first_day"], "left").select(
+        *spans.columns, F.coalesce("_logged", F.lit(False)).alias("logged"))
+
+
 # Reference SQL (DuckDB) of the normalized service log.
 SERVICE_LOG_NORMALIZED_SQL = """
 WITH e AS (

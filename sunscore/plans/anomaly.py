@@ -58,6 +58,14 @@ def daily_features(irradiance: DataFrame, ratio: DataFrame, variability: DataFra
     return assemble_feature_table(fits, rs, vs, channels=p.channels)
 
 
+def measured_features(irradiance: DataFrame, ratio: DataFrame, variability: DataFrame,
+                      p: Params = Params()) -> DataFrame:
+    """The feature table that scores are computed from: samples without a finite
+    measurement do not count, where ``daily_features`` finds their day incomplete."""
+    return daily_features(irradiance.where(is_finite_value("irradiance")), ratio.where(is_finite_value("ratio")),
+                          variability.where(is_finite_value("variability")), p)
+
+
 @dataclass
 class ScoringResult:
     table: DataFrame
@@ -69,13 +77,12 @@ class ScoringResult:
 def score_feature_table(table: DataFrame, p: Params = Params(), *, require_training: bool = True) -> ScoringResult:
     """Fit the baseline models on ``table`` and score its test days.
 
+    Warns of stations whose training days do not outnumber the coefficients.
     With ``require_training`` the call fails with ``NoTrainingDaysError`` when
-    no station has a training day, and warns for stations whose training days
-    do not outnumber the coefficients."""
+    no station has a training day."""
     models = materialize(baseline_models(table, label=p.label, train_days=p.train_days,
                                          channels=p.channels, reg_param=p.reg_param))
-    if require_training:
-        check_training(models, n_coefficients=len(config.feature_columns(p.channels)))
+    check_training(models, n_coefficients=len(config.feature_columns(p.channels)), require=require_training)
     scores = score_test_days(table, models, label=p.label, train_days=p.train_days, channels=p.channels)
     train = model_frame(table.where(in_train_days(p.train_days)), label=p.label, channels=p.channels)
     metrics = training_metrics(predict(train, models))
@@ -84,11 +91,8 @@ def score_feature_table(table: DataFrame, p: Params = Params(), *, require_train
 
 def anomaly_scores(irradiance: DataFrame, ratio: DataFrame, variability: DataFrame,
                    p: Params = Params(), *, require_training: bool = True) -> ScoringResult:
-    """The whole job on typed samples. Samples without a finite measurement do
-    not count."""
-    table = materialize(daily_features(
-        irradiance.where(is_finite_value("irradiance")), ratio.where(is_finite_value("ratio")),
-        variability.where(is_finite_value("variability")), p))
+    """The whole job on typed samples."""
+    table = materialize(measured_features(irradiance, ratio, variability, p))
     return score_feature_table(table, p, require_training=require_training)
 
 
@@ -102,6 +106,17 @@ def report_metrics(metrics: DataFrame) -> list:
     return rows
 
 
+def write_results(result: ScoringResult, out_dir: str) -> DataFrame:
+    """Write the scores keyed by station and day (``out_dir/scores``) and the
+    training RMSE and R^2 per station (``out_dir/training_metrics``, also
+    logged), and read the scores back."""
+    spark = result.scores.sparkSession
+    write_keyed(result.scores, f"{out_dir}/scores")
+    result.metrics.write.mode("overwrite").parquet(f"{out_dir}/training_metrics")
+    report_metrics(spark.read.parquet(f"{out_dir}/training_metrics"))
+    return spark.read.parquet(f"{out_dir}/scores")
+
+
 def write_keyed(df: DataFrame, path: str, keys=("station_id", "day")) -> None:
     """Write a result table as Parquet, range-partitioned and sorted by its key
     (range bounds are sampled, so a station with many rows does not make one

@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sunscore.operators.quality import IDENTITY
 from sunscore.plans.anomaly import Params, daily_features
+from sunscore.sources.lines import parse_all_kinds, parse_once, split_lines
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -124,19 +125,16 @@ def ingest_new_lines(spark: SparkSession, store: str, raw_lines: DataFrame, deli
     reason (``rejected/run=N``). Deliveries already ingested are skipped, and
     lines that came before their delivery's record wait for a later run; the
     commit rows (run, delivery_id) are appended last. Returns the run number."""
-    from sunscore.sources.lines import ingest_lines
-
     commits = _read_or_none(spark, f"{store}/commits")
     run = _last_run(commits) + 1
     new = raw_lines if commits is None else raw_lines.join(commits.select("delivery_id"), "delivery_id", "left_anti")
-    new = new.join(deliveries.select("delivery_id"), "delivery_id", "left_semi").persist()
-    good, bad = ingest_lines(new, deliveries)
+    parsed = parse_once(parse_all_kinds(new, deliveries)).where("_status <> 'unknown_delivery'")
+    good, bad = split_lines(parsed)
     good.write.mode("overwrite").partitionBy("kind").parquet(f"{store}/samples/run={run}")
     bad.write.mode("overwrite").parquet(f"{store}/rejected/run={run}")
-    (new.select(F.lit(run).alias("run"), "delivery_id").distinct()
+    (parsed.select(F.lit(run).alias("run"), "delivery_id").distinct()
      .unionByName(spark.createDataFrame([(run, None)], "run int, delivery_id long"))
      .write.mode("append").parquet(f"{store}/commits"))
-    new.unpersist()
     return run
 
 

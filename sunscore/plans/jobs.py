@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunscore import config
-from sunscore.operators import cosine, daily, features, quality, regression, service, trends
+from sunscore.operators import cosine, daily, features, optics, quality, regression, service, trends
 from sunscore.operators.screening import filter_clear, filter_stable, filter_sunny
-from sunscore.plans import anomaly, export, quarantine
+from sunscore.plans import anomaly, export, files, incremental, quarantine
 from sunscore.plans.anomaly import Params
-from sunscore.plans.storage import materialize, work_path
+from sunscore.plans.storage import materialize, stored, work_path
 from sunscore.sources import lines
 from sunscore.sources.tables import read_table
 
@@ -53,6 +53,19 @@ def _table(spark, base, p: Params = Params()):
                                   _t(spark, base, "variability_obs"), p)
 
 
+def _measured(spark, base, p: Params = Params()):
+    return anomaly.measured_features(_t(spark, base, "irradiance_obs"), _t(spark, base, "ratio_obs"),
+                                     _t(spark, base, "variability_obs"), p)
+
+
+def _small_sample(spark, base, min_samples: int | None = None) -> Params:
+    """Parameters with the minimum sample count scaled to the sampling interval."""
+    if min_samples is None:
+        min_samples = daily.scaled_min_samples(_t(spark, base, "ratio_obs"))
+    log.warning("at least %s samples make a ratio or variability day", min_samples)
+    return Params(min_samples=min_samples)
+
+
 def _union_long(spark, base, p: Params = Params()):
     return features.feature_union_long(_converged(spark, base, p), _ratio_stats(spark, base, p),
                                        _variability_stats(spark, base, p))
@@ -143,8 +156,7 @@ def fit_features_long(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cosine_fit_residuals(spark: SparkSession, base: str) -> DataFrame:
-    irr = _t(spark, base, "irradiance_obs")
-    return cosine.cosine_fit_residuals(irr, cosine.daily_cosine_fit(irr))
+    return cosine.cosine_fit_residuals(_t(spark, base, "irradiance_obs"), materialize(_fits(spark, base)))
 
 
 def fit_features_by_wavelength(spark: SparkSession, base: str) -> DataFrame:
@@ -168,10 +180,20 @@ def ratio_trend_per_channel(spark: SparkSession, base: str) -> DataFrame:
     return trends.ratio_trend_per_channel(_ratio_stats(spark, base))
 
 
+def optical_depth_retrieval(spark: SparkSession, base: str) -> DataFrame:
+    """The atmosphere's optical depth per station, channel and day, with every
+    channel calibrated against the sun."""
+    return optics.optical_depth(_t(spark, base, "irradiance_obs"), _t(spark, base, "ratio_obs"), _t(spark, base, "stations"))
+
+
 # --- feature table ---------------------------------------------------------------
 
-def daily_feature_table(spark: SparkSession, base: str) -> DataFrame:
-    return _table(spark, base)
+def daily_feature_table(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The 38 features of every complete station-day, written keyed (partitioned
+    by range and sorted) by station and day."""
+    path = out_dir or work_path(spark, "features")
+    anomaly.write_keyed(_table(spark, base), path)
+    return spark.read.parquet(path)
 
 
 def feature_union_long(spark: SparkSession, base: str) -> DataFrame:
@@ -183,7 +205,7 @@ def complete_feature_days(spark: SparkSession, base: str) -> DataFrame:
 
 
 def missing_feature_days(spark: SparkSession, base: str) -> DataFrame:
-    listed = lines.scan_day_list(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
+    listed = lines.accepted(lines.scan_kind_lines(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"), "days"))
     return features.missing_feature_days(listed, _union_long(spark, base))
 
 
@@ -209,27 +231,38 @@ def daily_total_irradiation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sample_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Split the sample tables into clean and quarantined rows, both written."""
+    """Split the sample tables into clean and quarantined rows, both written, and
+    return the latter."""
+    return _split_samples(spark, base, out_dir or work_path(spark, "quarantine"))[1]
+
+
+def _split_samples(spark, base, out_dir):
     tables = {name: _t(spark, base, name) for name in quality.TABLE_KINDS}
-    return quarantine.split_samples(spark, tables, _t(spark, base, "deliveries"), out_dir or work_path(spark, "quarantine"))
+    return quarantine.split_samples(spark, tables, _t(spark, base, "deliveries"), out_dir)
 
 
 # --- baseline model and scores ------------------------------------------------------
 
-def anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, base: str, out_dir: str | None = None, p: Params = Params()) -> DataFrame:
     """Flagship: per station, the squared error of the baseline model on every
-    complete test day. Fails when no station has a training day."""
-    return _scored(spark, base).scores
+    complete test day. Writes the scores keyed by station and day and the training
+    metrics (see ``anomaly.write_results``). Fails when no station has a training
+    day."""
+    return anomaly.write_results(_scored(spark, base, p), out_dir or work_path(spark, "scores"))
 
 
 def anomaly_scores_small_sample(spark: SparkSession, base: str, min_samples: int | None = None) -> DataFrame:
     """The flagship with the minimum sample count scaled to the data's sampling
     interval, so that coarsely sampled data is scored too. Scores and training
     metrics are written, then the scores read back."""
-    if min_samples is None:
-        min_samples = daily.scaled_min_samples(_t(spark, base, "ratio_obs"))
-    log.warning("at least %s samples make a ratio or variability day", min_samples)
-    return run_anomaly_job(spark, base, work_path(spark, "scores"), Params(min_samples=min_samples))
+    return anomaly_scores(spark, base, p=_small_sample(spark, base, min_samples))
+
+
+def anomaly_explanations(spark: SparkSession, base: str, min_samples: int | None = None) -> DataFrame:
+    """What each feature adds to the scores of ``anomaly_scores_small_sample``."""
+    p = _small_sample(spark, base, min_samples)
+    result = _scored(spark, base, p)
+    return regression.explain_scores(result.table, result.models, label=p.label, train_days=p.train_days, channels=p.channels)
 
 
 def test_day_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -241,23 +274,27 @@ def baseline_training_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_baseline_models(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
-    """Fit, save (Parquet, one row per station and term) and return the models."""
-    res = _scored(spark, base, require_training=False)
-    regression.check_training(res.models, require=False)
-    path = model_dir or work_path(spark, "models")
-    regression.models_long(res.models).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Fit, save (Parquet, one row per station and term) and return the models of
+    the complete days of ``daily_feature_table``."""
+    return _save_models(materialize(_table(spark, base)), model_dir or work_path(spark, "models"))
+
+
+def _save_models(table: DataFrame, path: str) -> DataFrame:
+    models = materialize(regression.baseline_models(table))
+    regression.check_training(models, require=False)
+    regression.models_long(models).write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def score_with_saved_model(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
-    """Score test days with saved models, without refitting. Without a model
-    folder, models are first fitted and saved to a new work folder."""
-    if model_dir is None:
-        model_dir = work_path(spark, "models")
-        train_baseline_models(spark, base, model_dir)
+    """Score test days with saved models, without refitting; the scores are
+    written keyed by station and day. Without a model folder, models are first
+    fitted and saved to a new work folder."""
     table = materialize(_table(spark, base))
-    models = regression.models_from_long(spark.read.parquet(model_dir))
-    return regression.score_test_days(table, models)
+    saved = spark.read.parquet(model_dir) if model_dir else _save_models(table, work_path(spark, "models"))
+    path = work_path(spark, "scores")
+    anomaly.write_keyed(regression.score_test_days(table, regression.models_from_long(saved)), path)
+    return spark.read.parquet(path)
 
 
 def ridge_anomaly_scores(spark: SparkSession, base: str, reg_param: float = 0.1) -> DataFrame:
@@ -267,7 +304,7 @@ def ridge_anomaly_scores(spark: SparkSession, base: str, reg_param: float = 0.1)
 
 
 def all_channel_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
-    return regression.all_channel_scores(materialize(_table(spark, base)))
+    return regression.all_channel_scores(materialize(_measured(spark, base)))
 
 
 def baseline_cross_validation(spark: SparkSession, base: str,
@@ -275,15 +312,13 @@ def baseline_cross_validation(spark: SparkSession, base: str,
     """How well the baseline model predicts training days it has not seen, per
     station and ridge penalty, on clean samples. The minimum sample count
     follows the sampling interval."""
-    folder = work_path(spark, "clean-samples")
-    sample_quarantine(spark, base, folder)
-    clean = [spark.read.parquet(f"{folder}/clean/{name}") for name in ("irradiance_obs", "ratio_obs", "variability_obs")]
+    clean, _ = _split_samples(spark, base, work_path(spark, "clean-samples"))
     p = Params(min_samples=daily.scaled_min_samples(_t(spark, base, "ratio_obs")))
-    return regression.cross_validate(anomaly.daily_features(*clean, p), reg_params)
+    return regression.cross_validate(anomaly.daily_features(clean["irradiance_obs"], clean["ratio_obs"], clean["variability_obs"], p), reg_params)
 
 
 def rolling_baseline_scores(spark: SparkSession, base: str, window_days: int = 31) -> DataFrame:
-    return regression.rolling_scores(materialize(_table(spark, base)), window_days=window_days)
+    return regression.rolling_scores(materialize(_measured(spark, base)), window_days=window_days)
 
 
 def top_anomalous_days(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -295,7 +330,7 @@ def anomaly_scores_clean_input(spark: SparkSession, base: str) -> DataFrame:
     irr = quality.deduplicate_samples(_t(spark, base, "irradiance_obs"), d, "irradiance")
     rat = quality.deduplicate_samples(_t(spark, base, "ratio_obs"), d, "ratio")
     var = quality.deduplicate_samples(_t(spark, base, "variability_obs"), d, "variability")
-    return anomaly.anomaly_scores(irr, rat, var, require_training=False).scores
+    return anomaly.write_results(anomaly.anomaly_scores(irr, rat, var, require_training=False), work_path(spark, "scores"))
 
 
 # --- service log ---------------------------------------------------------------------
@@ -304,6 +339,21 @@ def service_log_normalized(spark: SparkSession, base: str) -> DataFrame:
     return service.service_log_normalized(_t(spark, base, "service_log"))
 
 
+def fault_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Lasting losses of signal against the operators' logged faults."""
+    levels = materialize(trends.relative_amplitude_level(_converged(spark, base)))
+    entries = service.service_log_normalized(_t(spark, base, "service_log"))
+    return service.reconcile_faults(trends.lasting_losses(levels), levels, entries)
+
+
+def alignment_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Spans of days on which solar noon moved in all channels together, as it
+    does under a misaligned shadowband, and whether operators logged them."""
+    spans = materialize(trends.misaligned_spans(trends.noon_shifts(_converged(spark, base))))
+    entries = service.service_log_normalized(_t(spark, base, "service_log"))
+    return service.with_log(spans, entries, "shadowband")
+
+
 def service_window_scores(spark: SparkSession, base: str) -> DataFrame:
     entries = service.service_log_normalized(_t(spark, base, "service_log"))
     return service.service_window_scores(entries, _scored(spark, base, require_training=False).scores)
@@ -319,7 +369,7 @@ def station_summary_report(spark: SparkSession, base: str) -> DataFrame:
     irr = _t(spark, base, "irradiance_obs")
     res = _scored(spark, base, require_training=False)
     days = irr.groupBy("station_id").agg(F.count_distinct("day").alias("n_sample_days"))
-    complete = res.table.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_complete_days"))
+    complete = _table(spark, base).groupBy("station_id").agg(F.count(F.lit(1)).alias("n_complete_days"))
     worst = res.scores.groupBy("station_id").agg(
         F.max_by(F.struct("squared_residual", "day"),
                  F.struct(F.col("squared_residual"), -F.col("day"))).alias("_w"))
@@ -335,14 +385,11 @@ def station_summary_report(spark: SparkSession, base: str) -> DataFrame:
 # --- deliveries and data quality ----------------------------------------------------------
 
 def deduplicated_samples(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Irradiance samples without re-sent files and exact repeats; written to
-    ``out_dir`` when given."""
-    out = quality.deduplicate_samples(_t(spark, base, "irradiance_obs"), _t(spark, base, "deliveries"),
-                                      "irradiance")
-    if out_dir:
-        out.write.mode("overwrite").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return out
+    """Irradiance samples without re-sent files and exact repeats, written as a
+    table."""
+    path = out_dir or work_path(spark, "deduplicated")
+    quality.deduplicate_samples(_t(spark, base, "irradiance_obs"), _t(spark, base, "deliveries"), "irradiance").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_sample_report(spark: SparkSession, base: str) -> DataFrame:
@@ -370,74 +417,54 @@ def sample_quality_audit(spark: SparkSession, base: str) -> DataFrame:
 
 # --- delivered CSV lines ------------------------------------------------------------------
 
+def _scan(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """Accepted lines of a kind. Rejected ones are written with their reason to a
+    work table, and their number per reason is logged."""
+    parsed = lines.parse_once(lines.scan_kind_lines(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"), kind))
+    rejected = stored(lines.rejected(parsed), f"rejected-{kind}")
+    counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    log.warning("rejected %s lines: %s", kind, counts or "none")
+    return lines.accepted(parsed).select(*lines.SCAN_COLUMNS[kind])
+
+
 def scan_irradiance_lines(spark: SparkSession, base: str) -> DataFrame:
-    return lines.scan_irradiance_lines(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
+    return _scan(spark, base, "irradiance")
 
 
 def scan_ratio_lines(spark: SparkSession, base: str) -> DataFrame:
-    return lines.scan_ratio_lines(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
+    return _scan(spark, base, "ratio")
 
 
 def scan_variability_lines(spark: SparkSession, base: str) -> DataFrame:
-    return lines.scan_variability_lines(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
+    return _scan(spark, base, "variability")
 
 
 def scan_day_list(spark: SparkSession, base: str) -> DataFrame:
-    return lines.scan_day_list(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
-
-
-def _ingested(spark, base):
-    good, bad = lines.ingest_lines(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
-    return good, bad
+    return _scan(spark, base, "days")
 
 
 def parse_error_summary(spark: SparkSession, base: str) -> DataFrame:
-    _, bad = _ingested(spark, base)
+    _, bad = lines.ingest_lines(_t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
     return lines.parse_error_summary(bad.where(F.col("reason").isin("too_few_fields", "not_a_number")))
 
 
-def samples_from_lines(good: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed irradiance, ratio and variability tables from ingested lines."""
-    irr = good.where(F.col("kind") == "irradiance").select(
-        "station_id", "channel", "day", "day_frac", "variability", F.col("value").alias("irradiance"),
-        "delivery_id")
-    rat = good.where(F.col("kind") == "ratio").select(
-        "station_id", "channel", "day", "day_frac", F.col("value").alias("ratio"), "variability", "delivery_id")
-    var = good.where(F.col("kind") == "variability").select(
-        "station_id", "day", "day_frac", "variability", "delivery_id")
-    return irr, rat, var
-
-
 def anomaly_scores_from_files(spark: SparkSession, base: str, out_dir: str | None = None,
                               p: Params = Params()) -> DataFrame:
     """End to end from delivered CSV lines: parse (quarantining bad lines),
     build the daily features, fit the baseline models, write the test days and
     scores as line-aligned text, print training RMSE and R^2 and return the
     scores."""
-    raw, deliveries = _t(spark, base, "raw_lines"), _t(spark, base, "deliveries")
-    return run_from_lines(spark, raw, deliveries, out_dir or work_path(spark, "scores"), p)
-
-
-def run_from_lines(spark: SparkSession, raw_lines: DataFrame, deliveries: DataFrame, out_dir: str,
-                   p: Params = Params()) -> DataFrame:
-    good, bad = lines.ingest_lines(raw_lines, deliveries)
-    good = materialize(good.withColumn("kind", F.lower(F.trim("kind"))))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
-    irr, rat, var = samples_from_lines(good)
-    res = anomaly.anomaly_scores(irr, rat, var, p, require_training=False)
-    scores = materialize(res.scores)
-    anomaly.write_keyed(scores, f"{out_dir}/scores")
-    export.write_test_days(scores, f"{out_dir}/test_days", by_station=True)
-    export.write_scores(scores, f"{out_dir}/squared_residuals", by_station=True)
-    rows = anomaly.report_metrics(res.metrics)
-    for r in rows:
-        print(f"station {r['station_id']}: training RMSE {r['rmse']}, R2 {r['r2']}")
-    return scores
+    return files.score_delivered_lines(spark, _t(spark, base, "raw_lines"), _t(spark, base, "deliveries"),
+                                       out_dir or work_path(spark, "scores"), p)
 
 
-def ingest_raw_files(spark: SparkSession, base: str) -> DataFrame:
-    good, _ = _ingested(spark, base)
-    return good
+def ingest_raw_files(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Parse the delivered lines that ``store`` does not hold yet into typed
+    samples per kind and rejected lines with their reason (see
+    ``incremental.ingest_new_lines``), and return all samples."""
+    store = store or work_path(spark, "ingested-lines")
+    incremental.ingest_new_lines(spark, store, _t(spark, base, "raw_lines"), _t(spark, base, "deliveries"))
+    return incremental.read_ingested_lines(spark, store).select(*lines.INGESTED_COLUMNS)
 
 
 def export_test_days(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -454,24 +481,3 @@ def export_scores(spark: SparkSession, base: str, out_dir: str | None = None) ->
     path = out_dir or work_path(spark, "scores-text")
     export.write_scores(_scored(spark, base, require_training=False).scores, path, by_station=True)
     return export.read_station_lines(spark, path, "squared_residual")
-
-
-# --- runs that write their results ----------------------------------------------------------
-
-def run_anomaly_job(spark: SparkSession, base: str, out_dir: str, p: Params = Params()) -> DataFrame:
-    """The scoring job with its outputs: scores keyed by station and day
-    (``out_dir/scores``), per-station training RMSE and R^2
-    (``out_dir/training_metrics``, also logged). Fails when no station has a
-    training day."""
-    res = _scored(spark, base, p)
-    anomaly.write_keyed(res.scores, f"{out_dir}/scores")
-    res.metrics.write.mode("overwrite").parquet(f"{out_dir}/training_metrics")
-    anomaly.report_metrics(spark.read.parquet(f"{out_dir}/training_metrics"))
-    return spark.read.parquet(f"{out_dir}/scores")
-
-
-def write_feature_table(spark: SparkSession, base: str, out_dir: str, p: Params = Params()) -> DataFrame:
-    """The daily feature table written keyed (range-partitioned and sorted) by
-    station and day."""
-    anomaly.write_keyed(_table(spark, base, p), out_dir)
-    return spark.read.parquet(out_dir)

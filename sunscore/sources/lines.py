@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sunscore.plans.storage import materialize
+
 # Field layout of each file kind, in file order.
 LAYOUTS = {
     "irradiance": ("day", "day_frac", "variability", "irradiance"),
@@ -101,35 +103,28 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return with_status(parsed.withColumn("reason", F.col("_status")), REJECT_REASONS, REJECTED_COLUMNS)
 
 
-def scan_irradiance_lines(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return accepted(scan_kind_lines(raw_lines, deliveries, "irradiance")).select(
-        "station_id", "channel", "delivery_id", "line_no", "day", "day_frac", "variability", "irradiance")
-
-
-def scan_ratio_lines(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return accepted(scan_kind_lines(raw_lines, deliveries, "ratio")).select(
-        "station_id", "channel", "delivery_id", "line_no", "day", "day_frac", "ratio", "variability")
-
+# Columns of accepted lines, by kind.
+SCAN_COLUMNS = {
+    "irradiance": ("station_id", "channel", "delivery_id", "line_no", "day", "day_frac", "variability", "irradiance"),
+    "ratio": ("station_id", "channel", "delivery_id", "line_no", "day", "day_frac", "ratio", "variability"),
+    "variability": ("station_id", "delivery_id", "line_no", "day", "day_frac", "variability"),
+    "days": ("station_id", "delivery_id", "line_no", "day"),
+}
 
-def scan_variability_lines(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return accepted(scan_kind_lines(raw_lines, deliveries, "variability")).select(
-        "station_id", "delivery_id", "line_no", "day", "day_frac", "variability")
 
+def parse_all_kinds(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every line parsed by its delivery's layout; the status of lines whose
+    delivery is not on record is 'unknown_delivery'."""
+    d = deliveries.select("delivery_id", "station_id", "kind", "channel")
+    return parse_by_kind(raw_lines.join(d, "delivery_id", "left"), ("delivery_id", "line_no"))
 
-def scan_day_list(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return accepted(scan_kind_lines(raw_lines, deliveries, "days")).select(
-        "station_id", "delivery_id", "line_no", "day")
 
+def parse_by_kind(lines: DataFrame, keys) -> DataFrame:
+    """Every line parsed by the layout of its ``kind``, in one pass.
 
-def parse_all_kinds(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Every line parsed by its delivery's layout, in one pass over the lines.
-
-    Columns: delivery_id, line_no, line, station_id, kind, channel, day,
-    day_frac, value, variability, _status ('unknown_delivery' for lines whose
-    delivery is not on record)."""
-    d = deliveries.select("delivery_id", "station_id", "kind", "channel",
-                          F.lower(F.trim("kind")).alias("_k"))
-    joined = raw_lines.join(d, "delivery_id", "left")
+    Columns: ``keys``, line, station_id, kind, channel, day, day_frac, value,
+    variability, _status ('unknown_delivery' for lines without a kind)."""
+    joined = lines.withColumn("_k", F.lower(F.trim("kind")))
     fields = F.split(F.col("line"), ",")
     f = [_number(_field(F.col("_fields"), i)) for i in range(4)]
     need = (F.when(F.col("_k") == "irradiance", 4).when(F.col("_k") == "ratio", 4)
@@ -146,7 +141,7 @@ def parse_all_kinds(raw_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
               .otherwise("ok"))
     k = F.col("_k")
     return base.select(
-        "delivery_id", "line_no", "line", "station_id", "kind",
+        *keys, "line", "station_id", "kind",
         F.when(k.isin("irradiance", "ratio"), F.col("channel")).alias("channel"),
         F.col("_f0").alias("day"),
         F.when(need >= 2, F.col("_f1")).alias("day_frac"),
@@ -161,10 +156,20 @@ INGESTED_COLUMNS = ("delivery_id", "line_no", "station_id", "kind", "channel", "
                     "day_frac", "value", "variability")
 
 
+def parse_once(parsed: DataFrame) -> DataFrame:
+    """Parsed lines computed now and kept, so that accepted and rejected ones can
+    both be written without parsing again. Accepted lines lose their text."""
+    return materialize(parsed.withColumn("line", F.when(F.col("_status") != "ok", F.col("line"))))
+
+
+def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted samples, rejected lines with reason) of ``parse_all_kinds``."""
+    return with_status(parsed, ["ok"], INGESTED_COLUMNS), rejected(parsed)
+
+
 def ingest_lines(raw_lines: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted samples, rejected lines with reason) of all delivered lines."""
-    parsed = parse_all_kinds(raw_lines, deliveries)
-    return with_status(parsed, ["ok"], INGESTED_COLUMNS), rejected(parsed)
+    return split_lines(parse_all_kinds(raw_lines, deliveries))
 
 
 def parse_error_summary(rejected_lines: DataFrame) -> DataFrame:
@@ -173,10 +178,25 @@ def parse_error_summary(rejected_lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_no").cast("int").alias("first_line_no")))
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of headerless text files under ``path`` as (file, line) rows, for
-    parsing with ``parse_layout``."""
-    return spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+def read_logger_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the text files that loggers keep, as (file, line, station_id,
+    kind, channel).
+
+    ``folder`` holds a folder ``station_id=N`` per instrument, with its files at
+    any depth. Their names give kind and channel, whatever their case and outer
+    white space: ``irradiance_data_filter1.csv`` to 6,
+    ``direct_to_diff_data_filter1.csv`` to 6 and ``variability_data.csv``. Other
+    files are left out."""
+    raw = spark.read.option("recursiveFileLookup", True).text(folder)
+    station = F.regexp_extract("_metadata.file_path", r".*/station_id=(-?[0-9]+)/", 1).try_cast("long")
+    file = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.lower(F.btrim(file, F.lit(_STRIP)))
+    numbered = r"^(irradiance|direct_to_diff)_data_filter([1-6])\.csv$"
+    what = F.regexp_extract(name, numbered, 1)
+    kind = (F.when(what == "irradiance", "irradiance").when(what == "direct_to_diff", "ratio")
+            .when(name == "variability_data.csv", "variability"))
+    return raw.select(file.alias("file"), F.col("value").alias("line"), station.alias("station_id"), kind.alias("kind"),
+                      F.regexp_extract(name, numbered, 2).try_cast("int").alias("channel")).where("kind IS NOT NULL AND station_id IS NOT NULL")
 
 
 # Reference SQL (DuckDB) of the line parser: every delivered line with its

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunscore import config
 from sunscore.functions import nan_safe_double
 from sunscore.operators.screening import filter_stable
-from sunscore.sources.lines import ingest_lines
+from sunscore.sources.lines import parse_all_kinds, parse_once, split_lines
 
 RAW_LINES_SCHEMA = "delivery_id bigint, line_no int, line string"
 RATIO_SCHEMA = ("station_id bigint, channel int, day double, day_frac double, ratio double, "
@@ -39,7 +39,7 @@ def start_line_ingest(spark: SparkSession, source: str, deliveries_path: str, ou
         if batch_id:
             df = df.unionByName(df.sparkSession.read.schema(RAW_LINES_SCHEMA).parquet(f"{out}/pending/batch_id={batch_id - 1}"))
         known = deliveries.select("delivery_id")
-        good, bad = ingest_lines(df.join(known, "delivery_id", "left_semi"), deliveries)
+        good, bad = split_lines(parse_once(parse_all_kinds(df.join(known, "delivery_id", "left_semi"), deliveries)))
         good.write.mode("overwrite").parquet(f"{out}/samples/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
         waiting = df.join(known, "delivery_id", "left_anti").select("delivery_id", "line_no", "line")

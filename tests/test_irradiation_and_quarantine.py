@@ -35,14 +35,15 @@ def test_each_bad_row_has_its_first_reason(spark, scratch):
         (7, 3, 1.0, 7.0, 1.0, 0.0, 1),
         (7, 2, 1.0, 1.5, None, 0.0, 1),
         (7, 2, 1.0, 0.5, -9999.0, 0.0, 1),
-        (7, 2, 1.0, 0.5, -9999.0, 0.0, 1),
+        (7, 2, 1.0, 0.5, 1.0, -9999.0, 1),
     ]
     sky = spark.createDataFrame([(7, 1.0, 0.5, 0.3, 2), (8, 1.0, 0.5, 0.3, 2)], "station_id long, day double, day_frac double, variability double, delivery_id long")
     tables = {"ratio_obs": spark.createDataFrame(ratio, SAMPLE.format("ratio")), "variability_obs": sky}
-    bad = split_samples(spark, tables, deliveries, f"{scratch}/out")
+    clean, bad = split_samples(spark, tables, deliveries, f"{scratch}/out")
     reasons = sorted((r["table_name"], r["reason"]) for r in bad.collect())
     assert reasons == [
         ("ratio_obs", "bad_time"), ("ratio_obs", "bad_value"), ("ratio_obs", "bad_value"), ("ratio_obs", "no_delivery"),
         ("ratio_obs", "wrong_source"), ("variability_obs", "wrong_source"),
     ]
-    assert spark.read.parquet(f"{scratch}/out/clean/ratio_obs").count() == 1
+    assert clean["variability_obs"].count() == 1
+    assert [tuple(r) for r in clean["ratio_obs"].collect()] == ratio[:1]
