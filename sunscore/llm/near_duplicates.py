@@ -1,17 +1,19 @@
 """Near-duplicate documents by probability MinHash.
 
-Every distinct five-word shingle of a text sends out random arrivals, and each
-register keeps its earliest one. Once all registers are filled, arrivals later
-than the latest of them no longer matter, which ends the draw early. All shingles
-weigh the same, however often a text repeats them, so two texts agree in a
-register with the probability that is their Jaccard similarity. Texts that agree
-in all registers of a band become candidates, and candidates are verified on
-their exact shingles.
+Every distinct five-word shingle of a text sends out random arrivals at a rate
+that is its weight, and each register keeps its earliest one. Once all registers
+are filled, arrivals later than the latest of them no longer matter, which ends
+the draw early. A shingle that repeats words says less of a text and weighs less.
+It weighs the same in every text, however often the text holds it, so two texts
+agree in a register with a probability that is their weighted Jaccard similarity.
+Texts that agree in all registers of a band become candidates, and candidates are
+verified on their exact shingles, without weights.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,10 @@ from sunscore.plans.storage import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8 a pair shares no band once in 300,000 cases.
+#: Weight of a shingle by its number of different words.
+WEIGHTS = np.array([1.0, 0.6, 0.7, 0.8, 0.9, 1.0])
+#: At a similarity of 0.8 a pair shares no band once in 300,000 cases; once in 200
+#: if the two share only the lightest shingles and differ in the heaviest.
 BANDS, BAND_SIZE = 42, 6
 REGISTERS = BANDS * BAND_SIZE
 #: Buckets up to this size are compared pair by pair, larger ones by what is rare
@@ -35,8 +40,17 @@ SMALL_BUCKET = 8
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
-    """Hashes of a text's runs of five words; shorter texts are one run."""
-    return hash_runs(words, min(len(words), SHINGLE_WORDS)) if len(words) else words
+    """Hashes of a text's runs of five words; shorter texts are one run. The last
+    three bits are a run's number of different words."""
+    if not len(words):
+        return words
+    length = min(len(words), SHINGLE_WORDS)
+    runs = hash_runs(words, length)
+    places = [words[i : i + len(runs)] for i in range(length)]
+    different = np.ones(len(runs), np.uint64)
+    for i in range(1, length):
+        different += np.logical_and.reduce([places[i] != before for before in places[:i]])
+    return runs & ~np.uint64(7) | different
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -47,17 +61,18 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     earliest = np.full(len(sets) * REGISTERS, np.inf)
     holder = np.zeros(len(earliest), np.uint64)
     time, draw = np.zeros(len(shingle)), np.uint64(0)
+    weight = WEIGHTS[shingle & np.uint64(7)]
     while len(shingle):
         draw += np.uint64(1)
         random = mix(shingle + draw * np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log(((random >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
+        time = time - np.log(((random >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / weight
         register = text * REGISTERS + (mix(random) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(earliest, register, time)
         won = earliest[register] == time
         holder[register[won]] = shingle[won]
         latest = earliest.reshape(-1, REGISTERS).max(1)
         on = time < latest[text]
-        text, shingle, time = text[on], shingle[on], time[on]
+        text, shingle, time, weight = text[on], shingle[on], time[on], weight[on]
     return holder.reshape(-1, REGISTERS)
 
 
@@ -128,12 +143,15 @@ def _rare_shingle_pairs(shared: DataFrame, group: DataFrame, sets: DataFrame) ->
     of_group = rare.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
     main = of_group.groupBy("shingle").agg(F.max_by("group", "n").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     met = rare.join(main.select("shingle", "main"), "shingle")
-    outside = met.where("group <> main").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "rank")))
+    # Only texts of similar size meet: those of a level and of the next ones.
+    met = met.withColumn("level", F.floor(F.log("size") / -math.log(SIMILARITY - 0.01)))
+    nearby = F.explode(F.array(*[F.col("level") + i for i in (-1, 0, 1)])).alias("level")
+    outside = met.where("group <> main").select("shingle", nearby, *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "rank")))
     # no more can be common than what follows the first common shingle
     most = 1 + F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank"))
     least = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
     return (
-        met.join(outside, "shingle")
+        met.join(outside, ["shingle", "level"])
         .where(F.col("group") != F.col("other_group"))
         .where(most >= least)
         .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b"))

@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by cosine, on pruned graphs.
 
-Vectors are dealt evenly into shards of bounded size. Each shard links its
+Vectors are dealt evenly into as few shards as memory and free cores allow, since
+every query visits each of them. Each shard links its
 distinct vectors into a directed graph: a greedy search proposes neighbours, and
 pruning drops a proposal if a kept neighbour is clearly closer to it, which
 leaves long and short links. A beam search through every shard's graph answers
@@ -16,16 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_VECTORS = 8192
+#: A shard has at most so many vectors. It has fewer only where cores would be
+#: idle otherwise, and while there are few shards to search.
+MOST_VECTORS, FEWEST_VECTORS = 32_768, 8192
+IDLE_SHARDS = 64
 DEGREE = 32
-BEAM = 64
+BEAM = 96
 RELAXATION = 1.2
 ENTRIES = 16
 #: Vectors searched for, and vectors newly linked, at once.
 BATCH = 256
 BLOCK = 2048
 #: Unvisited candidates that one search step follows at once.
-_STEP = 4
+_STEP = 8
 
 
 class GraphIndex:
@@ -38,10 +42,10 @@ class GraphIndex:
         random = np.random.default_rng(11)
         self.entries = random.permutation(n)[:ENTRIES]
         self.links = random.integers(0, n, (n, degree))
-        for _ in range(2):
-            order = random.permutation(n)
-            for at in range(0, n, BLOCK):
-                self._link(order[at : at + BLOCK])
+        self._seen = np.zeros((BATCH, n), bool)
+        order = random.permutation(n)
+        for at in range(0, n, BLOCK):
+            self._link(order[at : at + BLOCK])
 
     def _link(self, nodes: np.ndarray) -> None:
         """Give nodes new links, and link back from each to them."""
@@ -86,11 +90,11 @@ class GraphIndex:
         return kept
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosine distances of the ``beam`` nearest found per query,
-        nearest first. Fewer vectors than that fill up with repeats at infinity."""
+        """Rows and cosine distances of the ``beam`` nearest found per query (at
+        most ``BATCH`` queries), nearest first. Fewer vectors than that fill up with repeats at infinity."""
         m, width = len(queries), self.beam
         rows = np.arange(m)[:, None]
-        seen = np.zeros((m, len(self.vectors)), bool)
+        seen, visited = self._seen, []
         ids = np.zeros((m, width), np.int64)
         distance = np.full((m, width), np.inf, np.float32)
         open_ = np.zeros((m, width), bool)
@@ -100,6 +104,7 @@ class GraphIndex:
             new = ~seen[active[:, None], fresh]
             new[:, 1:] &= fresh[:, 1:] != fresh[:, :-1]
             seen[active[:, None], fresh] = True
+            visited.append((active, fresh))
             apart = 1 - np.einsum("nd,ncd->nc", queries[active], self.vectors[fresh])
             all_ids = np.concatenate([ids[active], fresh], 1)
             all_distance = np.concatenate([distance[active], np.where(new, apart, np.inf)], 1)
@@ -113,6 +118,8 @@ class GraphIndex:
             following = np.where(open_[active[:, None], next_], ids[active[:, None], next_], ids[active[:, None], next_[:, :1]])
             open_[active[:, None], next_] = False
             fresh = self.links[following].reshape(len(active), following.shape[1] * self.links.shape[1])
+        for active, fresh in visited:  # only what this search touched is cleared
+            seen[active[:, None], fresh] = False
         return ids, distance
 
 
@@ -162,6 +169,11 @@ class _Shard:
         return query_ids[query[best]], ids[best], score[best]
 
 
+def shard_count(vectors: int, cores: int) -> int:
+    least = -(-vectors // MOST_VECTORS)
+    return max(1, least, min(IDLE_SHARDS, cores, -(-vectors // FEWEST_VECTORS)))
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -180,7 +192,7 @@ def nearest_neighbours(
         return kept.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"))
 
     base = usable(vectors)
-    shards = max(1, -(-base.count() // SHARD_VECTORS))
+    shards = shard_count(base.count(), vectors.sparkSession.sparkContext.defaultParallelism)
     dealt = base.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "vector")
     everywhere = usable(queries).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "vector")
     ordered = dealt.unionAll(everywhere).repartitionById(shards, "shard").sortWithinPartitions("asks")

@@ -120,7 +120,7 @@ def _word_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _typical_words(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Ordinary and toxic words. A word counts once per word before it, so that
+    """Words of ordinary texts, and words typical of toxic ones. A word counts once per word before it, so that
     copied passages don't make their words typical."""
     contexts = sample.mapInPandas(_word_contexts, "word string, before string, label int").distinct()
     counts = contexts.groupBy("word").agg(F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
@@ -128,9 +128,10 @@ def _typical_words(sample: DataFrame) -> tuple[list[str], list[str]]:
     share = totals[1] / max(1, totals[0])
     expected = (F.col("ordinary") + 1) * F.lit(share)
     gain = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
-    typical = counts.where((F.col("toxic") > 0) & (F.col("toxic") >= LEAST_RATIO * expected)).withColumn("gain", gain)
-    toxic = typical.where(F.col("gain") >= LEAST_GAIN).orderBy(F.desc("gain"), "word").collect()
-    ordinary = counts.where("ordinary > 2").orderBy(F.desc("ordinary"), "word").collect()
+    counts = counts.withColumn("gain", F.when((F.col("toxic") > 0) & (F.col("toxic") >= LEAST_RATIO * expected), gain))
+    typical = F.coalesce(F.col("gain") >= LEAST_GAIN, F.lit(False))
+    toxic = counts.where(typical).orderBy(F.desc("gain"), "word").collect()
+    ordinary = counts.where(~typical & (F.col("ordinary") > 2)).orderBy(F.desc("ordinary"), "word").collect()
     return [r["word"] for r in ordinary], [r["word"] for r in toxic]
 
 

@@ -123,6 +123,11 @@ def test_archive_keeps_every_payload_of_null_and_repeated_keys(spark, scratch):
         assert got[key, warc.sha1_base32(payload.encode())] == expected
 
 
+def test_few_shards_until_memory_asks_for_more():
+    assert [neighbours.shard_count(n, 6) for n in (0, 8192, 50_000, 196_608, 3_276_800)] == [1, 1, 6, 6, 100]
+    assert neighbours.shard_count(10**6, 1000) == 64
+
+
 def test_neighbours(spark):
     random_ = np.random.default_rng(4)
     vectors = random_.normal(size=(1200, 16)).astype(np.float32)

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from sunscore.llm import decontaminate, near_duplicates
 from sunscore.llm.components import connected_components
@@ -108,6 +110,22 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=str) == [(1, copied), (2, unique), (3, other), (4, None)]
 
 
+def test_registers_agree_as_often_as_weights_do():
+    random_ = np.random.default_rng(5)
+    words = random_.integers(1, 1 << 60, 400).astype(np.uint64)
+    words[:200] = words[random_.integers(0, 3, 200)]  # light shingles, of few words
+    texts = [np.unique(near_duplicates.shingles(w)) for w in (words[:260], words[100:], words)]
+    of = {s: near_duplicates.WEIGHTS[s & np.uint64(7)] for s in texts[2]}
+    holders = near_duplicates.signatures(texts)
+    for a, b in [(0, 1), (0, 2), (1, 2)]:
+        common, union = np.intersect1d(texts[a], texts[b]), np.union1d(texts[a], texts[b])
+        expected = sum(map(of.get, common)) / sum(map(of.get, union))
+        assert abs(np.mean(holders[a] == holders[b]) - expected) < 0.09
+    lightest, heaviest = (np.arange(1, 10_001, dtype=np.uint64) << np.uint64(3) | np.uint64(n) for n in (1, 5))
+    holder = near_duplicates.signatures([np.array([a, b]) for a, b in zip(lightest, heaviest)])
+    assert abs(np.mean(holder & np.uint64(7) == 5) - 1 / 1.6) < 0.01
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
