@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sunscore.llm.bits import bit_table, may_hold
 from sunscore.llm.components import connected_components
 from sunscore.llm.texts import hash_runs, hash_words, mix
-from sunscore.plans.storage import materialize
+from sunscore.plans.storage import materialize, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -138,8 +138,14 @@ def _rare_shingle_pairs(shared: DataFrame, group: DataFrame, sets: DataFrame) ->
         .withColumn("rank", F.dense_rank().over(rarest_first))
         .where(F.col("rank") <= F.floor((1 - SIMILARITY) * F.col("size") + 1e-6) + 1)
         .where("texts > 1")
-        .select("shingle", "id", "group", "size", "rank")
+        .select("shingle", "texts", "id", "version", "group", "size", "rank")
     )
+    # Shingles that the same texts hold, as those of a passage, pair the same texts.
+    # The rarest of them comes first in each of these texts and stands for all.
+    own = [F.bit_xor(F.xxhash64(F.lit(i), "id", "version")).alias(f"own_{i}") for i in (0, 1)]
+    holders = rare.groupBy("shingle").agg(F.min("texts").alias("texts"), F.count(F.lit(1)).alias("n"), *own)
+    first = holders.groupBy("n", "own_0", "own_1").agg(F.min(F.struct("texts", "shingle")).alias("first"))
+    rare = materialize(rare.join(first.select("first.shingle"), "shingle").drop("texts", "version"))
     of_group = rare.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
     main = of_group.groupBy("shingle").agg(F.max_by("group", "n").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     met = rare.join(main.select("shingle", "main"), "shingle")
@@ -208,7 +214,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # buckets among them.
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     first_links = materialize(_verified(nearest, sets))
-    group = first_links.select(F.col("a").alias("id"), F.col("b").alias("group"))
+    group = connected_components(first_links).withColumnRenamed("component", "group")
     left = (
         pairs.unionAll(_rare_shingle_pairs(shared, group, sets))
         .distinct()
@@ -217,9 +223,15 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
         .select("a", "b")
     )
-    found = connected_components(first_links.unionAll(_verified(left, sets)).unionAll(of_leader.toDF("a", "b")))
+    # Copies follow their leader and need no links. An id with several texts links
+    # their leaders.
+    leader = of_leader.groupBy("id").agg(F.min("leader").alias("leader"), F.count(F.lit(1)).alias("texts"))
+    several = of_leader.toDF("id", "a").join(leader.where("texts > 1"), "id").select("a", F.col("leader").alias("b"))
+    found = connected_components(group.toDF("a", "b").unionAll(_verified(left, sets)).unionAll(several))
+    classes = stored(found.toDF("leader", "component"), "duplicate-classes")
     return (
         sketched.select("id")
-        .join(found, "id", "left")
-        .select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("class_id"))
+        .join(leader.select("id", "leader"), "id", "left")
+        .join(classes, "leader", "left")
+        .select(F.col("id").alias("doc_id"), F.coalesce("component", "leader", "id").alias("class_id"))
     )
