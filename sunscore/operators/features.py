@@ -95,11 +95,11 @@ def missing_feature_days(listed_days: DataFrame, union_long: DataFrame, *,
 
 
 def model_frame(table: DataFrame, *, label: str = config.LABEL,
-                channels=config.CHANNELS) -> DataFrame:
+                channels=config.CHANNELS, keys=STATION_DAY) -> DataFrame:
     """Rows of (station_id, day, label, features): the label feature and the
-    other 37 as an ordered array."""
+    other 37 as an ordered array. ``keys`` names other key columns."""
     preds = config.predictor_columns(label, channels)
-    return table.select(*STATION_DAY, F.col(label).alias("label"),
+    return table.select(*keys, F.col(label).alias("label"),
                         F.array(*[F.col(c) for c in preds]).alias("features"))
 
 

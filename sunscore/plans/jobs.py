@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunscore import config
-from sunscore.operators import cosine, daily, features, optics, quality, regression, service, trends
+from sunscore.operators import clear_sky, cosine, daily, features, optics, quality, regression, service, trends
 from sunscore.operators.screening import filter_clear, filter_stable, filter_sunny
-from sunscore.plans import anomaly, export, files, incremental, quarantine
+from sunscore.plans import anomaly, export, files, history, incremental, quarantine
 from sunscore.plans.anomaly import Params
 from sunscore.plans.storage import materialize, stored, work_path
 from sunscore.sources import lines
@@ -90,6 +90,12 @@ def clear_variability_samples(spark: SparkSession, base: str) -> DataFrame:
     return filter_clear(_t(spark, base, "variability_obs"))
 
 
+def clear_sky_detection(spark: SparkSession, base: str) -> DataFrame:
+    """Midday irradiance samples with ``clear``, found without the variability that
+    some instruments' files lack."""
+    return clear_sky.detect_clear_sky(_t(spark, base, "irradiance_obs"))
+
+
 # --- daily statistics ----------------------------------------------------------
 
 def daily_ratio_stats(spark: SparkSession, base: str, min_samples: int = config.MIN_SAMPLES) -> DataFrame:
@@ -258,6 +264,13 @@ def anomaly_scores_small_sample(spark: SparkSession, base: str, min_samples: int
     return anomaly_scores(spark, base, p=_small_sample(spark, base, min_samples))
 
 
+def score_history(spark: SparkSession, base: str, min_samples: int | None = None) -> DataFrame:
+    """The scores of ``anomaly_scores_small_sample`` on deduplicated samples, as they
+    stood at the start of each month, and how late and re-sent files changed them."""
+    samples = {kind: _t(spark, base, name) for name, kind in quality.TABLE_KINDS.items()}
+    return history.score_history(samples, _t(spark, base, "deliveries"), _small_sample(spark, base, min_samples))
+
+
 def anomaly_explanations(spark: SparkSession, base: str, min_samples: int | None = None) -> DataFrame:
     """What each feature adds to the scores of ``anomaly_scores_small_sample``."""
     p = _small_sample(spark, base, min_samples)

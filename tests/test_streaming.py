@@ -32,3 +32,19 @@ def test_line_ingest_once(spark, sf001, scratch):
     got = jobs.read_ingested(spark, out)
     expected, _ = ingest_lines(lines, read_table(spark, sf001, "deliveries"))
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
+
+
+def test_only_changed_buckets_are_rewritten(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def arrive(*rows):
+        spark.createDataFrame([(1, 1, day, 0.5, ratio, 0.01, 1) for day, ratio in rows], jobs.RATIO_SCHEMA).write.mode("append").parquet(src)
+        jobs.start_ratio_statistics(spark, src, out, ckpt).awaitTermination()
+        return {r["day"]: (r["n"], r["ratio_mean"]) for r in jobs.read_ratio_statistics(spark, out).collect()}
+
+    first = {float(day): (1, 2.0) for day in range(40)} | {None: (1, 2.0)}
+    assert arrive(*[(day, 2.0) for day in first]) == first
+    before = jobs._bucket_versions(spark, out)
+    assert arrive((7.0, 4.0), (None, 4.0)) == first | {7.0: (2, 3.0), None: (2, 3.0)}
+    after = jobs._bucket_versions(spark, out)
+    assert before.keys() == after.keys() and 1 <= sum(after[b] != before[b] for b in after) <= 2
