@@ -20,26 +20,39 @@ from sunscore.plans.storage import work_path
 from sunscore.sources.tables import read_table
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality model, fitted on the labels, accepts."""
     model = quality.train_quality_model(docs, read_table(spark, base, "labels"))
-    return quality.score_quality(docs, model, score="_quality").where(F.col("_quality") >= quality.ACCEPTED).drop("_quality")
+    score = unused_name(docs, "score")
+    return quality.score_quality(docs, model, score=score).where(F.col(score) >= quality.ACCEPTED).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates. Rows
     are told apart by id and text, and of rows equal in both one stays."""
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates.group_near_duplicates(rows, "_row").toDF("_row", "_group").distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    row = unused_name(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.group_near_duplicates(rows, row).toDF(row, "_group").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("_group").agg(F.min_by(row, order).alias(row))
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    found = decontaminate.find_contamination(docs, read_table(spark, base, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that share no passage with a benchmark item. Rows are told apart
+    by id and text, so rows with a null or repeated id are judged by their text."""
+    row = unused_name(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = decontaminate.find_contamination(rows, read_table(spark, base, "benchmark"), key=row)
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
