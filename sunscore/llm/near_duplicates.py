@@ -101,19 +101,25 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_buckets(leaders: DataFrame) -> DataFrame:
-    """Buckets of several texts: each one's texts, their number and the first."""
+    """Buckets of several texts: each one's texts, their number ``n``, and as
+    ``centre`` the text that meets the most others over all its buckets, with that
+    number. Copies differ less from what they were copied from than from each
+    other, and it meets more of them than they do."""
     members = leaders.select("id", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return members.join(buckets, "bucket")
+    members = members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket")
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("centre"))
+    return members.join(centres, "bucket")
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of each text with the first one of its buckets, and
-    all pairs of small buckets."""
-    to_first = shared.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    """Pairs ``a`` > ``b`` of each text with the centres of its buckets, and all
+    pairs of small buckets."""
+    centre = F.col("centre.id")
+    to_centre = shared.where(F.col("id") != centre).select(F.greatest("id", centre).alias("a"), F.least("id", centre).alias("b"))
     small = shared.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("bucket").agg(F.collect_list("id").alias("ids"))
     pairs = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")).where("a > b")
-    return to_first.unionAll(pairs).distinct()
+    return to_centre.unionAll(pairs).distinct()
 
 
 def _rare_shingle_pairs(shared: DataFrame, group: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,10 +215,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sets = materialize(
         rows.withColumn("hash", F.xxhash64("id")).where("id IS NOT NULL").mapInArrow(shingle_sets, "id long, shingles array<long>")
     )
-    # Most texts of a group resemble its first one. Once they are known to, only
+    # Most texts of a group resemble its centre. Once they are known to, only
     # pairs that may still join two groups are left to compare, those of large
     # buckets among them.
-    nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    nearest = shared.where("id <> centre.id").groupBy(F.col("id").alias("a")).agg(F.max("centre").alias("centre")).select("a", F.col("centre.id").alias("b"))
     first_links = materialize(_verified(nearest, sets))
     group = connected_components(first_links).withColumnRenamed("component", "group")
     left = (
