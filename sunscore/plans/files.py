@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunscore.plans import anomaly, export
 from sunscore.plans.anomaly import Params
+from sunscore.plans.storage import stored
 from sunscore.sources import lines
 
 
@@ -32,14 +33,20 @@ def score_lines(accepted: DataFrame, out_dir: str, p: Params = Params(), *, requ
     return scores
 
 
+def _parsed_table(parsed: DataFrame) -> DataFrame:
+    """Parsed lines written once as a table, as scoring reads them several times
+    and each time needs one kind and few columns."""
+    return stored(lines.without_accepted_text(parsed), "parsed-lines")
+
+
 def score_delivered_lines(spark: SparkSession, raw_lines: DataFrame, deliveries: DataFrame, out_dir: str,
                           p: Params = Params()) -> DataFrame:
     """Scores from delivered lines; those that do not parse go to
     ``out_dir/rejected_lines`` with their reason. Without a training day there
     are no scores."""
-    good, bad = lines.split_lines(lines.parse_once(lines.parse_all_kinds(raw_lines, deliveries)))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
-    return score_lines(good, out_dir, p, require_training=False)
+    parsed = _parsed_table(lines.parse_all_kinds(raw_lines, deliveries))
+    lines.rejected(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
+    return score_lines(parsed.where("_status = 'ok'"), out_dir, p, require_training=False)
 
 
 def score_logger_files(spark: SparkSession, folder: str, out_dir: str, p: Params = Params()) -> DataFrame:
@@ -48,7 +55,7 @@ def score_logger_files(spark: SparkSession, folder: str, out_dir: str, p: Params
     lines count each. Lines that do not parse go to ``out_dir/rejected_lines``
     with their file and reason. Fails when no station has a training day."""
     files = lines.read_logger_files(spark, folder)
-    parsed = lines.parse_once(lines.parse_by_kind(files, ("file",)))
+    parsed = _parsed_table(lines.parse_by_kind(files, ("file",)))
     rejected = parsed.where(F.col("_status").isin(*lines.REJECT_REASONS))
     rejected.select("station_id", "file", F.col("_status").alias("reason"), "line").write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
     return score_lines(parsed.where("_status = 'ok'"), out_dir, p)

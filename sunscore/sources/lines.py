@@ -39,24 +39,31 @@ _NUMBER = r"(?i)^[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)?|inf|infinit
 _STRIP = " \t\r\n\x0b\x0c\ufeff"
 
 
-def _field(fields: Column, i: int) -> Column:
-    return F.btrim(F.get(fields, i), F.lit(_STRIP))
+# In a line of these characters alone no field needs stripping, and a cast takes
+# the same fields for numbers as ``_NUMBER`` does. Most lines are such.
+_PLAIN = r"^[0-9eE.,+-]*+\z"
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def _number(fields: Column, i: int, plain: Column) -> Column:
+    field = F.get(fields, i)
+    text = F.btrim(field, F.lit(_STRIP))
+    return F.when(plain, field.try_cast("double")).when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def _is_empty(line: Column) -> Column:
-    return F.btrim(line, F.lit(_STRIP)) == ""
+    return F.ltrim(line, F.lit(_STRIP)) == ""
+
+
+def _with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
+    text = F.col(line)
+    return lines.select("*", F.split(text, ",").alias("_fields"), _is_empty(text).alias("_empty"), text.rlike(_PLAIN).alias("_plain"))
 
 
 def parse_layout(lines: DataFrame, names, *, line: str = "line") -> DataFrame:
     """Adds the parsed fields ``names`` and ``_status`` ('ok', 'empty',
     'too_few_fields' or 'not_a_number')."""
-    fields = F.split(F.col(line), ",")
-    parsed = lines.withColumn("_fields", fields).withColumn("_empty", _is_empty(F.col(line)))
-    parsed = parsed.select("*", *[_number(_field(F.col("_fields"), i)).alias(n) for i, n in enumerate(names)])
+    parsed = _with_fields(lines, line)
+    parsed = parsed.select("*", *[_number(F.col("_fields"), i, F.col("_plain")).alias(n) for i, n in enumerate(names)])
     all_numbers = F.lit(True)
     for n in names:
         all_numbers = all_numbers & F.col(n).isNotNull()
@@ -64,7 +71,7 @@ def parse_layout(lines: DataFrame, names, *, line: str = "line") -> DataFrame:
               .when(F.size("_fields") < len(names), "too_few_fields")
               .when(~all_numbers, "not_a_number")
               .otherwise("ok"))
-    return parsed.withColumn("_status", status).drop("_fields", "_empty")
+    return parsed.withColumn("_status", status).drop("_fields", "_empty", "_plain")
 
 
 def lines_of_kind(raw_lines: DataFrame, deliveries: DataFrame, kind: str) -> DataFrame:
@@ -125,12 +132,10 @@ def parse_by_kind(lines: DataFrame, keys) -> DataFrame:
     Columns: ``keys``, line, station_id, kind, channel, day, day_frac, value,
     variability, _status ('unknown_delivery' for lines without a kind)."""
     joined = lines.withColumn("_k", F.lower(F.trim("kind")))
-    fields = F.split(F.col("line"), ",")
-    f = [_number(_field(F.col("_fields"), i)) for i in range(4)]
+    f = [_number(F.col("_fields"), i, F.col("_plain")) for i in range(4)]
     need = (F.when(F.col("_k") == "irradiance", 4).when(F.col("_k") == "ratio", 4)
             .when(F.col("_k") == "variability", 3).when(F.col("_k") == "days", 1))
-    base = joined.withColumn("_fields", fields).withColumn("_empty", _is_empty(F.col("line")))
-    base = base.select("*", *[x.alias(f"_f{i}") for i, x in enumerate(f)])
+    base = _with_fields(joined).select("*", *[x.alias(f"_f{i}") for i, x in enumerate(f)])
     ok_fields = F.lit(True)
     for i in range(4):
         ok_fields = ok_fields & (F.col(f"_f{i}").isNotNull() | (need <= i))
@@ -156,10 +161,15 @@ INGESTED_COLUMNS = ("delivery_id", "line_no", "station_id", "kind", "channel", "
                     "day_frac", "value", "variability")
 
 
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines of which only those that are not accepted keep their text."""
+    return parsed.withColumn("line", F.when(F.col("_status") != "ok", F.col("line")))
+
+
 def parse_once(parsed: DataFrame) -> DataFrame:
     """Parsed lines computed now and kept, so that accepted and rejected ones can
     both be written without parsing again. Accepted lines lose their text."""
-    return materialize(parsed.withColumn("line", F.when(F.col("_status") != "ok", F.col("line"))))
+    return materialize(without_accepted_text(parsed))
 
 
 def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -187,16 +197,20 @@ def read_logger_files(spark: SparkSession, folder: str) -> DataFrame:
     white space: ``irradiance_data_filter1.csv`` to 6,
     ``direct_to_diff_data_filter1.csv`` to 6 and ``variability_data.csv``. Other
     files are left out."""
-    raw = spark.read.option("recursiveFileLookup", True).text(folder)
-    station = F.regexp_extract("_metadata.file_path", r".*/station_id=(-?[0-9]+)/", 1).try_cast("long")
+    path = F.col("_metadata.file_path")
+    text = spark.read.option("recursiveFileLookup", True).text(folder).select(path.alias("_path"), F.col("value").alias("line"))
+    # One row per file, so that its name is taken apart once and not on every line.
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     file = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    name = F.lower(F.btrim(file, F.lit(_STRIP)))
+    names = names.select(path.alias("_path"), F.regexp_extract(path, r".*/station_id=(-?[0-9]+)/", 1).try_cast("long").alias("station_id"), file.alias("file"))
+    name = F.lower(F.btrim("file", F.lit(_STRIP)))
     numbered = r"^(irradiance|direct_to_diff)_data_filter([1-6])\.csv$"
     what = F.regexp_extract(name, numbered, 1)
     kind = (F.when(what == "irradiance", "irradiance").when(what == "direct_to_diff", "ratio")
             .when(name == "variability_data.csv", "variability"))
-    return raw.select(file.alias("file"), F.col("value").alias("line"), station.alias("station_id"), kind.alias("kind"),
-                      F.regexp_extract(name, numbered, 2).try_cast("int").alias("channel")).where("kind IS NOT NULL AND station_id IS NOT NULL")
+    known = names.select("*", kind.alias("kind"), F.regexp_extract(name, numbered, 2).try_cast("int").alias("channel")).where(
+        "kind IS NOT NULL AND station_id IS NOT NULL")
+    return text.join(F.broadcast(known), "_path").select("file", "line", "station_id", "kind", "channel")
 
 
 # Reference SQL (DuckDB) of the line parser: every delivered line with its

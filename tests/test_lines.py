@@ -47,6 +47,18 @@ def test_variability_and_days_layouts(spark):
     assert [good[i]["day"] for i in (1, 2)] == [31.0, 32.0] and bad == {3: "not_a_number"}
 
 
+def test_fields_of_plain_characters_read_as_floats(spark):
+    fields = ["1.", ".5", "+7", "-0", "1e5", "1E+3", "1e-05", "1e999", ".", "e5", "1e", "--1", "+-1", "1.2.3", "1e5.2", "1-2", "-", "2e+"]
+    expected = {}
+    for i, text in enumerate(fields, 1):
+        try:
+            expected[i] = float(text)
+        except ValueError:
+            pass
+    good, bad = parse(spark, fields, kind="days")
+    assert {i: r["day"] for i, r in good.items()} == expected and set(bad) == set(range(1, len(fields) + 1)) - set(expected)
+
+
 def test_repeated_lines_give_repeated_rows(spark):
     good, _ = parse(spark, ["1,0.5,0.01,9", "1,0.5,0.01,9"])
     assert len(good) == 2

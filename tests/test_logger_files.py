@@ -41,6 +41,14 @@ def test_names_give_kind_and_channel(spark, scratch):
     }
 
 
+def test_names_are_taken_apart_once_per_file(spark, scratch):
+    write(scratch, 1, "variability_data.csv", ["1,0.5,0.1"])
+    plan = read_logger_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    per_line, per_file = plan.split("BroadcastExchange")
+    assert "FileScan text" in per_line and "regexp_extract" not in per_line
+    assert "FileScan binaryFile" in per_file and "content" not in per_file
+
+
 def test_scores_from_files(spark, scratch):
     source, out = f"{scratch}/in", f"{scratch}/out"
     planted_files(source, 3, range(28, 66))
